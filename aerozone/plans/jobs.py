@@ -8,15 +8,29 @@ centres, scaler statistics and eigenvectors.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aerozone.columns import BATCH_LABELS, DEFAULT_K, KEYS, Z_FEATURES
+from aerozone.columns import (
+    BATCH_LABELS,
+    DASHBOARD_COLOURS,
+    DASHBOARD_KS,
+    DASHBOARD_LABELS,
+    DBSCAN_EPS,
+    DEFAULT_K,
+    FEATURES,
+    KEYS,
+    SWEEP_KS,
+    Z_FEATURES,
+)
 from aerozone.operators import cities as city_ops
-from aerozone.operators import kmeans
+from aerozone.operators import dbscan as dbscan_ops
+from aerozone.operators import geo, kmeans, silhouette
 from aerozone.operators import zones as zone_ops
+from aerozone.plans import models
 from aerozone.operators.scaling import scaler_stats
-from aerozone.sources.readings import read_readings
+from aerozone.sources import dimensions, reading_files
+from aerozone.sources.readings import READING_LINES_TABLE, read_readings, read_table
 
 
 # ---------------------------------------------------------------- city tables
@@ -164,3 +178,245 @@ def country_zone_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     _, _, zoned = _zoned(spark, data_dir)
     return zone_ops.country_zone_mix(zoned)
 
+
+
+# ---------------------------------------------------------------- model quality
+
+
+def _table(spark: SparkSession, data_dir: str) -> zone_ops.CityTable:
+    return zone_ops.prepare_cities(read_readings(spark, data_dir))
+
+
+def kmeans_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact mean silhouette (plain Euclidean) of the K = 4 zoning over all cities."""
+    table, _, zoned = _zoned(spark, data_dir)
+    score, _ = silhouette.mean_silhouettes(zoned, Z_FEATURES, ["kmeans_cluster"])[0]
+    return spark.createDataFrame([(score, table.n)], "silhouette double, cities long")
+
+
+def city_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's own silhouette under the K = 4 zoning and its nearest other zone."""
+    _, _, zoned = _zoned(spark, data_dir)
+    per = silhouette.point_silhouettes(zoned, Z_FEATURES, ["risk_level"])
+    return per.select(*KEYS, F.col("cluster").alias("risk_level"), "silhouette",
+                      F.col("nearest").alias("nearest_level"))
+
+
+def silhouette_squared_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The squared-distance silhouette variant of the K = 4 zoning (a different metric)."""
+    _, _, zoned = _zoned(spark, data_dir)
+    score = silhouette.squared_silhouette(zoned, Z_FEATURES, "kmeans_cluster")
+    return spark.createDataFrame([(score,)], "silhouette double")
+
+
+def silhouette_sampled(spark: SparkSession, data_dir: str, fraction: float = 0.05) -> DataFrame:
+    """K = 4 silhouette over a hash sample of cities, each measured against all cities."""
+    _, _, zoned = _zoned(spark, data_dir)
+    scored = silhouette.sample_filter(fraction)
+    score, n = silhouette.mean_silhouettes(zoned, Z_FEATURES, ["kmeans_cluster"], scored)[0]
+    return spark.createDataFrame([(score, n)], "silhouette double, scored long")
+
+
+def k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inertia and exact silhouette for K = 2 to 10."""
+    return models.sweep_table(models.sweep(_table(spark, data_dir), SWEEP_KS))
+
+
+def best_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The K of the sweep with the highest silhouette."""
+    return models.best_k(models.sweep(_table(spark, data_dir), SWEEP_KS))
+
+
+def zones_for_all_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones of every city for each dashboard K (2 to 8), with each K's silhouette."""
+    long = models.zones_long(models.sweep(_table(spark, data_dir), DASHBOARD_KS))
+    return long.select("k", *KEYS, "risk_level", "risk_label", "silhouette")
+
+
+def dashboard_zone_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone summaries for every dashboard K at once."""
+    long = models.zones_long(models.sweep(_table(spark, data_dir), DASHBOARD_KS, with_silhouette=False))
+    return models.dashboard_zone_summaries(long)
+
+
+def overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities, countries, worst and mean AQI, and the K = 4 silhouette."""
+    table, _, zoned = _zoned(spark, data_dir)
+    score, _ = silhouette.mean_silhouettes(zoned, Z_FEATURES, ["kmeans_cluster"])[0]
+    return table.features.agg(
+        F.count(F.lit(1)).alias("cities"),
+        F.countDistinct("country").alias("countries"),
+        F.max("aqi_value").alias("max_aqi"),
+        F.avg("aqi_value").alias("mean_aqi"),
+    ).withColumn("silhouette", F.lit(score).cast("double"))
+
+
+# ---------------------------------------------------------------- DBSCAN
+
+
+def dbscan_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """DBSCAN (eps 1.2, min_samples 5) labels and core flags of every city."""
+    labels = models.dbscan_labels(_table(spark, data_dir))
+    return labels.select(*KEYS, "dbscan_cluster", "is_core")
+
+
+def dbscan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of DBSCAN clusters, noise cities, border cities and all cities."""
+    labels = models.dbscan_labels(_table(spark, data_dir))
+    c = F.col("dbscan_cluster")
+    return labels.agg(
+        F.count_distinct(F.when(c >= 0, c)).alias("clusters"),
+        F.count_if(c == -1).alias("noise"),
+        F.count_if((c >= 0) & ~F.col("is_core")).alias("border"),
+        F.count(F.lit(1)).alias("cities"),
+    )
+
+
+def dbscan_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact silhouette of the DBSCAN labels over non-noise cities."""
+    table = _table(spark, data_dir)
+    labels = models.dbscan_labels(table)
+    kept = table.scaled.join(labels.where(F.col("dbscan_cluster") >= 0).select(*KEYS, "dbscan_cluster"), KEYS)
+    score, n = silhouette.mean_silhouettes(kept, Z_FEATURES, ["dbscan_cluster"])[0]
+    scored = kept.count() if n == 0 else n
+    return spark.createDataFrame([(score, scored)], "silhouette double, scored long")
+
+
+def dbscan_noise_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities DBSCAN leaves as noise, with unscaled features and neighbour counts."""
+    table = _table(spark, data_dir)
+    labels = models.dbscan_labels(table)
+    noise = labels.where(F.col("dbscan_cluster") == -1).select(*KEYS, "neighbours")
+    return table.features.join(noise, KEYS).select(*KEYS, *FEATURES, "neighbours")
+
+
+def eps_neighbor_counts(spark: SparkSession, data_dir: str, eps: float = DBSCAN_EPS) -> DataFrame:
+    """Cities within ``eps`` of each city in scaled space, itself included."""
+    table = _table(spark, data_dir)
+    return dbscan_ops.neighbour_counts(table.scaled, Z_FEATURES, eps)
+
+
+def dbscan_vs_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-tabulation of K = 4 risk zones against DBSCAN clusters."""
+    table, _, zoned = _zoned(spark, data_dir)
+    labels = models.dbscan_labels(table)
+    pairs = zoned.join(labels, KEYS).groupBy("risk_level", "risk_label", "dbscan_cluster").agg(
+        F.count(F.lit(1)).alias("cities")
+    )
+    per_zone = Window.partitionBy("risk_level")
+    return pairs.withColumn("share", F.col("cities") / F.sum("cities").over(per_zone))
+
+
+# ---------------------------------------------------------------- PCA
+
+
+def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of total variance explained by the first two principal components."""
+    return models.pca_model(_table(spark, data_dir)).variance(spark, 2)
+
+
+def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loadings of the first two principal components on the seven features."""
+    return models.pca_model(_table(spark, data_dir)).loadings(spark, 2)
+
+
+def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities on the first two components, with zone and DBSCAN label."""
+    table, _, zoned = _zoned(spark, data_dir)
+    model = models.pca_model(table)
+    labels = models.dbscan_labels(table)
+    projected = models.with_pcs(zoned, model)
+    return projected.join(labels.select(*KEYS, "dbscan_cluster"), KEYS).select(
+        *KEYS, "pc1", "pc2", "risk_level", "risk_label", "dbscan_cluster"
+    )
+
+
+# ---------------------------------------------------------------- geography
+
+
+def country_centroid_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country centroids keyed by code."""
+    return dimensions.load_centroids(spark, data_dir)
+
+
+def country_name_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country names with their codes."""
+    return dimensions.load_names(spark, data_dir)
+
+
+def coords_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country name to coordinates."""
+    return geo.coords_lookup(dimensions.load_names(spark, data_dir), dimensions.load_centroids(spark, data_dir))
+
+
+def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: mean city AQI, modal K = 4 risk level and number of cities."""
+    _, _, zoned = _zoned(spark, data_dir)
+    return geo.country_summary(zoned)
+
+
+def geocode_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Country summaries with centroid coordinates, for countries that have them."""
+    _, _, zoned = _zoned(spark, data_dir)
+    return geo.geocode_countries(geo.country_summary(zoned), coords_lookup(spark, data_dir))
+
+
+def geocode_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many countries of the clustered cities can and cannot be placed on the map."""
+    feats = city_ops.city_features(read_readings(spark, data_dir))
+    return geo.geocode_coverage(feats, coords_lookup(spark, data_dir))
+
+
+def geocode_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries of the clustered cities without coordinates, and why."""
+    feats = city_ops.city_features(read_readings(spark, data_dir))
+    names = dimensions.load_names(spark, data_dir)
+    return geo.geocode_misses(feats, names, coords_lookup(spark, data_dir))
+
+
+def map_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch-style map markers of the K = 4 zoning."""
+    return geo.map_markers(geocode_countries(spark, data_dir))
+
+
+def map_markers_dashboard(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """Dashboard-style map markers for the zoning at ``k`` (2 to 8)."""
+    if k not in DASHBOARD_KS:
+        raise ValueError(f"k must be between {DASHBOARD_KS[0]} and {DASHBOARD_KS[-1]}")
+    table = _table(spark, data_dir)
+    fit = zone_ops.fit_zones(table, k)
+    zoned = zone_ops.zoned_cities(table, fit, DASHBOARD_LABELS)
+    placed = geo.geocode_countries(geo.country_summary(zoned), coords_lookup(spark, data_dir))
+    return geo.map_markers(placed, 10.0, 5.0, 28.0, DASHBOARD_COLOURS, DASHBOARD_LABELS)
+
+
+# ---------------------------------------------------------------- uploaded files
+
+
+def read_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings parsed from the accepted lines of uploaded CSV files."""
+    return reading_files.accepted_readings(read_table(spark, data_dir, READING_LINES_TABLE))
+
+
+def reading_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded lines that cannot be read as readings, with the reason."""
+    return reading_files.rejected_lines(read_table(spark, data_dir, READING_LINES_TABLE))
+
+
+def reading_file_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per uploaded file: lines read, skipped and rejected."""
+    return reading_files.file_stats(read_table(spark, data_dir, READING_LINES_TABLE))
+
+
+def normalize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each uploaded file's header names map to the standard column names."""
+    return reading_files.header_mapping(read_table(spark, data_dir, READING_LINES_TABLE))
+
+
+def files_risk_zones(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> DataFrame:
+    """K = 4 risk zones of the cities found in the uploaded files."""
+    parsed = reading_files.accepted_readings(read_table(spark, data_dir, READING_LINES_TABLE))
+    table = zone_ops.prepare_from_features(city_ops.city_features(parsed))
+    fit = zone_ops.fit_zones(table, k)
+    zoned = zone_ops.zoned_cities(table, fit, BATCH_LABELS)
+    return zoned.select(*KEYS, *FEATURES, "risk_level", "risk_label")
