@@ -27,10 +27,20 @@ from aerozone.operators import cities as city_ops
 from aerozone.operators import dbscan as dbscan_ops
 from aerozone.operators import geo, kmeans, silhouette
 from aerozone.operators import zones as zone_ops
-from aerozone.plans import models
+from aerozone.plans import incremental, models, pipelines
+from aerozone.session import run_folder
 from aerozone.operators.scaling import scaler_stats
 from aerozone.sources import dimensions, reading_files
-from aerozone.sources.readings import READING_LINES_TABLE, read_readings, read_table
+from aerozone.sources.readings import (
+    READING_LINES_TABLE,
+    READINGS_TABLE,
+    read_readings,
+    read_table,
+    table_path,
+)
+from aerozone.streaming import reading_files as stream_files
+from aerozone.streaming import readings as stream_readings
+from aerozone.streaming import sources as stream_sources
 
 
 # ---------------------------------------------------------------- city tables
@@ -420,3 +430,87 @@ def files_risk_zones(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) ->
     fit = zone_ops.fit_zones(table, k)
     zoned = zone_ops.zoned_cities(table, fit, BATCH_LABELS)
     return zoned.select(*KEYS, *FEATURES, "risk_level", "risk_label")
+
+
+# ---------------------------------------------------------------- end-to-end jobs
+
+
+def batch_risk_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The batch job: enriched city table with K = 4 zones and DBSCAN labels; its
+    reports and CSV export are written under ``output_dir`` (default: a new folder in
+    the checkpoint root)."""
+    folder = output_dir or run_folder(spark, "batch")
+    out = pipelines.run_batch(
+        spark,
+        read_readings(spark, data_dir),
+        dimensions.load_names(spark, data_dir),
+        dimensions.load_centroids(spark, data_dir),
+        folder,
+    )
+    return out.cities
+
+
+def dashboard_zones_for_k(spark: SparkSession, data_dir: str, k: int = DEFAULT_K,
+                          output_dir: str | None = None) -> DataFrame:
+    """The dashboard build for one K: zones, long labels, PCA coordinates and reports."""
+    folder = output_dir or run_folder(spark, "dashboard")
+    out = pipelines.run_dashboard(
+        spark,
+        read_readings(spark, data_dir),
+        dimensions.load_names(spark, data_dir),
+        dimensions.load_centroids(spark, data_dir),
+        folder,
+        k,
+    )
+    return out.cities
+
+
+# ---------------------------------------------------------------- streams and increments
+
+
+def _stream_run(spark: SparkSession, name: str, output_dir: str | None) -> tuple[str, str]:
+    folder = output_dir or run_folder(spark, name)
+    return folder, f"{folder}/_checkpoint"
+
+
+def _readings_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    path = table_path(data_dir, READINGS_TABLE)
+    return stream_sources.parquet_stream(spark, path, spark.read.parquet(path).schema, max_files)
+
+
+def stream_clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Land the reading feed as a clean table, each reading once, NaN as NULL."""
+    folder, ckpt = _stream_run(spark, "clean-readings", output_dir)
+    stream_readings.start_clean_readings(_readings_stream(spark, data_dir), f"{folder}/readings", ckpt).awaitTermination()
+    return spark.read.parquet(f"{folder}/readings")
+
+
+def stream_city_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per-city mean measures kept current while readings stream in."""
+    folder, ckpt = _stream_run(spark, "city-means", output_dir)
+    stream_readings.start_city_means(_readings_stream(spark, data_dir), f"{folder}/cities", ckpt).awaitTermination()
+    return stream_readings.city_means_view(spark, f"{folder}/cities")
+
+
+def stream_daily_city_aqi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Daily mean AQI per city by observation day, late arrivals counted apart."""
+    folder, ckpt = _stream_run(spark, "daily-aqi", output_dir)
+    stream_readings.start_daily_city_aqi(_readings_stream(spark, data_dir), folder, ckpt).awaitTermination()
+    return stream_readings.daily_city_aqi_view(spark, folder)
+
+
+def stream_reading_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Ingest uploaded CSV files as they arrive, each file once."""
+    folder, ckpt = _stream_run(spark, "reading-files", output_dir)
+    path = table_path(data_dir, READING_LINES_TABLE)
+    lines = stream_sources.parquet_stream(spark, path, spark.read.parquet(path).schema)
+    stream_files.start_reading_files(lines, folder, ckpt).awaitTermination()
+    return stream_files.loaded_readings(spark, folder)
+
+
+def upsert_city_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Merge the feed month by month into a stored city feature table; return its final state."""
+    store = output_dir or run_folder(spark, "city-store")
+    for batch_id, batch in incremental.monthly_batches(read_readings(spark, data_dir)):
+        incremental.apply_batch(spark, store, batch_id, batch)
+    return incremental.stored_city_features(spark, store)
