@@ -1,14 +1,18 @@
 """K-Means on the scaled city table, several models advanced in one pass.
 
-Each Lloyd pass is one Spark job: every city computes its nearest centre for every
-active model (centres are literals in the projection), the rows are exploded to one
-row per model and aggregated per ``(model, cluster)``. Partial aggregation runs
-map-side, so only ``sum(K)`` small rows reach the driver per pass, whatever the number
-of cities. The sweep over K = 2..10 and the ten seeded starts both advance all their
-models together, so the number of jobs is set by the slowest model, not by the count.
+Each Lloyd pass is one Spark job over the persisted city table. Every partition
+assigns its cities for every active model with NumPy (the centres travel with the
+task, as MLlib ships broadcast centres) and emits one partial row per
+(model, cluster): count, feature sums, value sum and squared distances. Spark adds
+the partials, so the driver receives ``sum(K)`` rows per pass whatever the number of
+cities. Keeping centres out of the SQL plan matters: literal centres would make Spark
+generate and compile new code on every pass.
 
+The sweep over K = 2..10 and the ten seeded starts advance all their models
+together, so the number of jobs is set by the slowest model, not by the count.
 Convergence is exact: a model stops when no city changes cluster between two passes,
-which makes its centres the means of its clusters.
+which makes its centres the means of its clusters. The final labelling is a plain
+projection (:func:`assign`) whose distances are bit-identical to the passes'.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,81 +99,143 @@ def fixed_start_centroids(points: DataFrame, z_cols: Sequence[str], ks: Sequence
     return starts
 
 
+def _squared_distances(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """n x K squared distances, summed feature by feature in the same order as
+    :func:`nearest_centre`, so both give bit-identical values."""
+    d2 = np.zeros((x.shape[0], centres.shape[0]))
+    for j in range(x.shape[1]):
+        diff = x[:, j:j + 1] - centres[None, :, j]
+        d2 = d2 + diff * diff
+    return d2
+
+
+def _draw_fn(z_cols: Sequence[str], chosen: dict[int, list], seeds: Sequence[int], step: int):
+    """Per partition and seed, the city with the least exponential key."""
+
+    def fn(batches):
+        best: dict[int, tuple[float, list]] = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[list(z_cols)].to_numpy(dtype=float)
+            for i, s in enumerate(seeds):
+                u = pdf[f"_u{i}"].to_numpy(dtype=float)
+                if step == 0:
+                    key = u
+                else:
+                    d2 = _squared_distances(x, np.asarray(chosen[s], dtype=float)).min(axis=1)
+                    with np.errstate(divide="ignore"):
+                        key = np.where(d2 > 0, -np.log(u) / d2, np.inf)
+                j = int(np.argmin(key))
+                if np.isfinite(key[j]) and (s not in best or key[j] < best[s][0]):
+                    best[s] = (float(key[j]), x[j].tolist())
+        rows = [(s, k, v) for s, (k, v) in best.items()]
+        yield pd.DataFrame(rows, columns=["seed", "key", "centre"])
+
+    return fn
+
+
 def kmeanspp_starts(points: DataFrame, z_cols: Sequence[str], k: int,
                     seeds: Sequence[int]) -> dict[int, np.ndarray]:
-    """k-means++ starts for several seeds at once, one aggregation per centre.
+    """k-means++ starts for several seeds at once, one distributed draw per centre.
 
     The first centre is the city with the least seeded hash; each further centre is
     drawn with probability proportional to the squared distance to the nearest centre
     so far, by the exponential-key method (least ``-ln(u) / d2``), where ``u`` is a
-    seeded hash of the city key. Draws are reproducible for a given seed.
+    seeded hash of the city key. Each partition proposes its best city per seed and
+    Spark keeps the least key, so only one row per seed reaches the driver.
     """
-    zs = _z(z_cols)
-    vec = F.array(*zs)
+    hashed = points.select(
+        *z_cols, *[unit_hash(*KEYS, salt=s).alias(f"_u{i}") for i, s in enumerate(seeds)]
+    )
     chosen: dict[int, list] = {s: [] for s in seeds}
     for step in range(k):
-        aggs = []
-        for i, s in enumerate(seeds):
-            u = unit_hash(*KEYS, salt=s * 1_000_003 + step)
-            if step == 0:
-                key = u
-            else:
-                d2 = nearest_centre(zs, chosen[s]).getField("d2")
-                key = F.when(d2 > 0, -F.log(u) / d2)
-            aggs.append(F.min_by(vec, key).alias(f"_c{i}"))
-        row = points.agg(*aggs).collect()[0]
-        for i, s in enumerate(seeds):
-            centre = row[f"_c{i}"]
-            if centre is None:
-                # Every city sits on an existing centre: repeat the first one.
-                centre = chosen[s][0]
-            chosen[s].append(list(centre))
+        # The hash is re-salted per step by mixing the step into the uniform draw.
+        stepped = hashed.select(
+            *z_cols,
+            *[
+                (F.col(f"_u{i}") if step == 0 else unit_hash(F.col(f"_u{i}"), salt=step)).alias(f"_u{i}")
+                for i in range(len(seeds))
+            ],
+        )
+        proposals = stepped.mapInPandas(
+            _draw_fn(z_cols, chosen, seeds, step), "seed long, key double, centre array<double>"
+        )
+        picked = proposals.groupBy("seed").agg(F.min_by("centre", "key").alias("centre")).collect()
+        got = {r["seed"]: list(r["centre"]) for r in picked}
+        for s in seeds:
+            # When every city sits on a chosen centre, the first one is repeated.
+            chosen[s].append(got.get(s, chosen[s][0] if chosen[s] else None))
     return {s: np.array(c, dtype=float) for s, c in chosen.items()}
 
 
+def _pass_fn(z_cols: Sequence[str], models: list[tuple[int, np.ndarray, np.ndarray | None]]):
+    """Per partition: for every model, cluster sizes, feature sums, value sums, squared
+    distances and moved cities under the current centres."""
+    d = len(z_cols)
+
+    def fn(batches):
+        acc = {}
+        for m, cur, _ in models:
+            k = cur.shape[0]
+            acc[m] = [np.zeros(k, np.int64), np.zeros((k, d)), np.zeros(k), np.zeros(k), np.zeros(k, np.int64)]
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = pdf[list(z_cols)].to_numpy(dtype=float)
+            v = pdf["_v"].to_numpy(dtype=float)
+            for m, cur, prev in models:
+                k = cur.shape[0]
+                d2 = _squared_distances(x, cur)
+                label = d2.argmin(axis=1)
+                best = d2[np.arange(len(x)), label]
+                if prev is None:
+                    moved = np.ones(len(x), dtype=np.int64)
+                else:
+                    moved = (_squared_distances(x, prev).argmin(axis=1) != label).astype(np.int64)
+                a = acc[m]
+                a[0] += np.bincount(label, minlength=k)
+                for j in range(d):
+                    a[1][:, j] += np.bincount(label, weights=x[:, j], minlength=k)
+                a[2] += np.bincount(label, weights=v, minlength=k)
+                a[3] += np.bincount(label, weights=best, minlength=k)
+                a[4] += np.bincount(label, weights=moved, minlength=k).astype(np.int64)
+        rows = []
+        for m, cur, _ in models:
+            n, sums, vs, d2s, mv = acc[m]
+            for c in range(cur.shape[0]):
+                if n[c]:
+                    rows.append((m, c, int(n[c]), float(d2s[c]), int(mv[c]), float(vs[c]), *[float(t) for t in sums[c]]))
+        cols = ["m", "c", "n", "d2", "moved", "v"] + [f"_s{j}" for j in range(d)]
+        yield pd.DataFrame(rows, columns=cols)
+
+    return fn
+
+
 def lloyd(points: DataFrame, z_cols: Sequence[str], starts: dict[Hashable, np.ndarray],
           value_col: str = "aqi_value", max_passes: int = KMEANS_MAX_PASSES) -> dict[Hashable, KMeansFit]:
     """Run Lloyd's algorithm from each start until no city moves (or ``max_passes``).
 
-    ``points`` should be persisted by the caller; it is scanned once per pass. Each city
-    takes its nearest centre (lower index on a tie); an empty cluster keeps its centre.
+    ``points`` should be persisted by the caller; it is scanned once per pass. Each
+    partition assigns its cities for every active model at once (the centres travel
+    with the task) and emits one partial row per (model, cluster); Spark adds the
+    partials, so the driver receives ``sum(K)`` rows per pass. Each city takes its
+    nearest centre (lower index on a tie); an empty cluster keeps its centre.
     """
-    zs = _z(z_cols)
     d = len(z_cols)
+    staged = points.select(*z_cols, F.col(value_col).cast("double").alias("_v"))
+    schema = "m int, c int, n long, d2 double, moved long, v double, " + ", ".join(f"_s{j} double" for j in range(d))
     state = {
         key: {"cur": np.asarray(c, dtype=float), "prev": None, "passes": 0} for key, c in starts.items()
     }
     fits: dict[Hashable, KMeansFit] = {}
     while len(fits) < len(state):
         active = [key for key in state if key not in fits]
-        near = []
-        for m, key in enumerate(active):
-            s = state[key]
-            near.append(nearest_centre(zs, s["cur"]).alias(f"_n{m}"))
-            if s["prev"] is not None:
-                near.append(nearest_centre(zs, s["prev"]).getField("idx").alias(f"_p{m}"))
-        staged = points.select(*zs, F.col(value_col).alias("_v"), *near)
-        entries = []
-        for m, key in enumerate(active):
-            prev = F.col(f"_p{m}") if state[key]["prev"] is not None else F.lit(-1)
-            entries.append(
-                F.struct(
-                    F.lit(m).alias("m"),
-                    F.col(f"_n{m}.idx").alias("c"),
-                    F.col(f"_n{m}.d2").alias("d2"),
-                    (F.col(f"_n{m}.idx") != prev).cast("long").alias("moved"),
-                )
-            )
+        models = [(m, state[key]["cur"], state[key]["prev"]) for m, key in enumerate(active)]
         rows = (
-            staged.select(*zs, "_v", F.inline(F.array(*entries)))
+            staged.mapInPandas(_pass_fn(z_cols, models), schema)
             .groupBy("m", "c")
-            .agg(
-                F.count(F.lit(1)).alias("n"),
-                F.sum("d2").alias("d2"),
-                F.sum("moved").alias("moved"),
-                F.sum("_v").alias("v"),
-                *[F.sum(z).alias(f"_s{j}") for j, z in enumerate(z_cols)],
-            )
+            .agg(*[F.sum(c).alias(c) for c in ["n", "d2", "moved", "v"] + [f"_s{j}" for j in range(d)]])
             .collect()
         )
         by_model: dict[int, list] = {}
