@@ -18,8 +18,9 @@ from aerozone.columns import MEASURES, READING_FILE_COLUMNS
 # Cell values read as missing (compared after trimming white space).
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "-nan", "None", "#N/A"]
 
-# One CSV field: a quoted field with "" escapes, or a run of non-commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*+"|[^,]*)'
+# One CSV field, starting at the line start or right after a comma: a quoted field with
+# "" escapes, or a run of non-commas (possibly empty).
+_FIELD = r'(?<=^|,)("(?:[^"]|"")*+"|[^,]*)'
 # A decimal number such as 57, 57.0, -3.5 or .5.
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _QUOTED = r'^"[\s\S]*"$'
