@@ -71,14 +71,19 @@ def apply_batch(spark: SparkSession, store: str, batch_id: int, readings: DataFr
     return True
 
 
-def stored_city_features(spark: SparkSession, store: str) -> DataFrame:
-    """The city feature table as of the last applied batch."""
+def stored_city_means(spark: SparkSession, store: str) -> DataFrame:
+    """Mean of each measure per city (NULL where no reading had a value) and readings."""
     stored = spark.read.parquet(f"{store}/cities")
-    means = stored.select(
+    return stored.select(
         *KEYS,
         *[(F.col(f"sum_{m}") / F.when(F.col(f"n_{m}") > 0, F.col(f"n_{m}"))).alias(m) for m in MEASURES],
+        "readings",
     )
-    return add_features(means)
+
+
+def stored_city_features(spark: SparkSession, store: str) -> DataFrame:
+    """The city feature table as of the last applied batch."""
+    return add_features(stored_city_means(spark, store).drop("readings"))
 
 
 def _arrival_month() -> F.Column:

@@ -482,14 +482,14 @@ def stream_clean_readings(spark: SparkSession, data_dir: str, output_dir: str |
     """Land the reading feed as a clean table, each reading once, NaN as NULL."""
     folder, ckpt = _stream_run(spark, "clean-readings", output_dir)
     stream_readings.start_clean_readings(_readings_stream(spark, data_dir), f"{folder}/readings", ckpt).awaitTermination()
-    return spark.read.parquet(f"{folder}/readings")
+    return stream_readings.clean_readings_view(spark, f"{folder}/readings")
 
 
 def stream_city_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Per-city mean measures kept current while readings stream in."""
     folder, ckpt = _stream_run(spark, "city-means", output_dir)
-    stream_readings.start_city_means(_readings_stream(spark, data_dir), f"{folder}/cities", ckpt).awaitTermination()
-    return stream_readings.city_means_view(spark, f"{folder}/cities")
+    stream_readings.start_city_means(_readings_stream(spark, data_dir), folder, ckpt).awaitTermination()
+    return stream_readings.city_means_view(spark, folder)
 
 
 def stream_daily_city_aqi(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

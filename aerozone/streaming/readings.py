@@ -1,116 +1,118 @@
 """Streaming jobs over the reading feed.
 
-The feed is read as a file stream in arrival (``ingested_at``) order. Re-sent copies are
-whole-row copies, so they share ``ingested_at``; de-duplication therefore keeps state
-only for a bounded arrival window (the watermark on ``ingested_at``), however late the
-*observation* of a reading is. Each job restarts from its checkpoint with nothing
-lost or counted twice:
-
-* clean readings: the file sink's commit log makes appends exactly-once;
-* city means: the running aggregate lives in the engine's state store and each
-  micro-batch upserts complete values (not increments) into hash-bucketed partitions,
-  so replaying a batch rewrites the same values;
-* daily city AQI: each micro-batch writes its increments into partitions keyed by
-  ``(day, batch)``, overwritten on replay, and days close by arrival time.
+The feed is read as a file stream. Each micro-batch is handled in ``foreachBatch``
+without streaming state, so no reading is ever dropped for arriving late:
+
+* De-duplication: re-sent copies are whole-row copies and share ``ingested_at``, so a
+  copy lands on the same arrival day as its original. A batch removes its own repeats,
+  then anti-joins the ids already landed on the arrival days it touches (partition
+  pruning keeps this to a few days, however long the feed has run).
+* Exactly-once: everything a batch writes goes into partitions keyed by its batch id
+  and is overwritten when the batch is replayed after a failure; the ids of a replayed
+  batch are not compared with its own earlier attempt. Restarting from the checkpoint
+  therefore loses nothing and counts nothing twice.
+
+Jobs: clean readings (the de-duplicated feed itself), city means (merged into the
+incremental city store) and daily city AQI (per-day increments, days closed by
+arrival time).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerozone.columns import KEYS, MEASURES
 from aerozone.functions.features import nan_to_null
-from aerozone.session import cut_lineage
-from aerozone.streaming.sources import bucket_of, overwrite_partitions, table_exists
-
-# Copies of a reading arrive together; this bounds how far apart they may be.
-DEDUPE_WINDOW = "1 hour"
-CITY_BUCKETS = 64
-
-
-def deduplicated(stream: DataFrame, window: str = DEDUPE_WINDOW) -> DataFrame:
-    """Each reading once, NaN measures as NULL; state is kept for ``window`` of arrival time."""
-    clean = stream.select(
-        *[nan_to_null(c).alias(c) if c in MEASURES else F.col(c) for c in stream.columns]
-    )
-    return clean.withWatermark("ingested_at", window).dropDuplicates(["reading_id", "ingested_at"])
+from aerozone.plans import incremental
+from aerozone.streaming.sources import overwrite_partitions, table_exists
+
+
+def _day_of(col: str) -> Column:
+    """UTC calendar date of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(col) / F.lit(86400)).cast("int"))
+
+
+def fresh_readings(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
+    """Readings of ``batch`` not landed by an earlier batch, once each, NaN as NULL,
+    with their ``ingest_day``."""
+    spark = batch.sparkSession
+    rows = batch.select(
+        *[nan_to_null(c).alias(c) if c in MEASURES else F.col(c) for c in batch.columns],
+        _day_of("ingested_at").alias("ingest_day"),
+    ).dropDuplicates(["reading_id"])
+    if table_exists(spark, seen):
+        # The arrival days a batch spans: a handful of values.
+        days = [r[0] for r in rows.select("ingest_day").distinct().collect()]
+        earlier = (
+            spark.read.parquet(seen)
+            .where(F.col("ingest_day").isin(days) & (F.col("batch") != batch_id))
+            .select("ingest_day", "reading_id")
+        )
+        rows = rows.join(earlier, ["ingest_day", "reading_id"], "left_anti")
+    return rows
+
+
+def record_seen(fresh: DataFrame, batch_id: int, seen: str) -> None:
+    ids = fresh.select("reading_id", "ingest_day", F.lit(batch_id).cast("long").alias("batch"))
+    overwrite_partitions(ids, seen, ["ingest_day", "batch"])
+
+
+def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handler)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
 
 # ---------------------------------------------------------------- clean readings
 
 
 def start_clean_readings(stream: DataFrame, sink: str, checkpoint: str,
-                         window: str = DEDUPE_WINDOW, available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Append each distinct reading once to a Parquet table at ``sink``."""
-    writer = (
-        deduplicated(stream, window)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start(sink)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        fresh = fresh_readings(batch, batch_id, sink)
+        tagged = fresh.withColumn("batch", F.lit(batch_id).cast("long"))
+        overwrite_partitions(tagged, sink, ["ingest_day", "batch"])
+
+    return _start(stream, land, checkpoint, available_now)
+
+
+def clean_readings_view(spark: SparkSession, sink: str) -> DataFrame:
+    return spark.read.parquet(sink).drop("ingest_day", "batch")
 
 
 # ---------------------------------------------------------------- city means
 
 
-def _city_sums(stream: DataFrame) -> DataFrame:
-    keyed = stream.where(F.col("country").isNotNull() & F.col("city").isNotNull())
-    aggs = [F.count(F.lit(1)).alias("readings")]
-    for m in MEASURES:
-        aggs += [F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]
-    return keyed.groupBy(*KEYS).agg(*aggs)
+def start_city_means(stream: DataFrame, folder: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Merge each batch's new readings into the incremental city store at ``folder``."""
+    seen = f"{folder}/seen"
+    store = f"{folder}/store"
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        fresh = fresh_readings(batch, batch_id, seen).persist()
+        incremental.apply_batch(batch.sparkSession, store, batch_id, fresh)
+        record_seen(fresh, batch_id, seen)
+        fresh.unpersist()
 
-def _upsert_city_rows(table: str, buckets: int):
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.withColumn("bucket", bucket_of(*KEYS, buckets=buckets))
-        if table_exists(spark, table):
-            touched = rows.select("bucket").distinct()
-            kept = spark.read.parquet(table).join(touched, "bucket", "left_semi").join(
-                rows.select(*KEYS), KEYS, "left_anti"
-            )
-            rows = kept.unionByName(rows)
-        # The rewrite reads partitions it replaces, so it is materialised first.
-        overwrite_partitions(cut_lineage(rows), table, ["bucket"])
-
-    return upsert
-
-
-def start_city_means(stream: DataFrame, table: str, checkpoint: str, window: str = DEDUPE_WINDOW,
-                     buckets: int = CITY_BUCKETS, available_now: bool = True) -> StreamingQuery:
-    """Keep per-city sums and counts of each measure current in ``table``."""
-    writer = (
-        _city_sums(deduplicated(stream, window))
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_city_rows(table, buckets))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(stream, merge, checkpoint, available_now)
 
 
-def city_means_view(spark: SparkSession, table: str) -> DataFrame:
-    """Current means per city from the stored sums; NULL where no reading had a value."""
-    stored = spark.read.parquet(table)
-    return stored.select(
-        *KEYS,
-        *[(F.col(f"sum_{m}") / F.when(F.col(f"n_{m}") > 0, F.col(f"n_{m}"))).alias(m) for m in MEASURES],
-        "readings",
-    )
+def city_means_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Current means per city (NULL where no reading had a value) and distinct readings."""
+    return incremental.stored_city_means(spark, f"{folder}/store")
 
 
 # ---------------------------------------------------------------- daily city AQI
 
 
-def _daily_increments(batch: DataFrame, batch_id: int, close_after_hours: int) -> DataFrame:
-    keyed = batch.where(F.col("country").isNotNull() & F.col("city").isNotNull())
+def _daily_increments(fresh: DataFrame, batch_id: int, close_after_hours: int) -> DataFrame:
+    keyed = fresh.where(F.col("country").isNotNull() & F.col("city").isNotNull())
     day_number = F.floor(F.unix_seconds("observed_at") / F.lit(86400))
     closes_at = (day_number + 1) * F.lit(86400) + F.lit(close_after_hours * 3600)
     on_time = F.unix_micros("ingested_at") < closes_at * F.lit(1_000_000)
@@ -128,7 +130,21 @@ def _daily_increments(batch: DataFrame, batch_id: int, close_after_hours: int) -
     ).withColumn("batch", F.lit(batch_id).cast("long"))
 
 
-def _write_daily(folder: str, close_after_hours: int):
+def _daily_totals(increments: DataFrame) -> DataFrame:
+    return increments.groupBy(*KEYS, "day").agg(
+        (F.sum("sum_aqi") / F.when(F.sum("n_aqi") > 0, F.sum("n_aqi"))).alias("mean_aqi"),
+        F.sum("readings").alias("readings"),
+        F.sum("late_readings").alias("late_readings"),
+    )
+
+
+def start_daily_city_aqi(stream: DataFrame, folder: str, checkpoint: str, close_after_hours: int = 48,
+                         available_now: bool = True) -> StreamingQuery:
+    """Daily mean AQI per city by observation day. A reading counts for its day if it
+    arrives before the day's end plus ``close_after_hours``; later ones are counted as
+    late. A day is emitted to ``closed_days`` once, in the batch whose arrivals pass its
+    closing time."""
+    seen = f"{folder}/seen"
     increments = f"{folder}/increments"
     progress = f"{folder}/progress"
     closed = f"{folder}/closed_days"
@@ -136,58 +152,29 @@ def _write_daily(folder: str, close_after_hours: int):
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        overwrite_partitions(_daily_increments(batch, batch_id, close_after_hours), increments, ["day", "batch"])
-        latest = batch.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
+        fresh = fresh_readings(batch, batch_id, seen).persist()
+        overwrite_partitions(_daily_increments(fresh, batch_id, close_after_hours), increments, ["day", "batch"])
+        latest = fresh.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
         before = None
         if table_exists(spark, progress):
             before = spark.read.parquet(progress).where(F.col("batch") < batch_id).agg(F.max("latest_us")).first()[0]
         high = max([t for t in (latest, before) if t is not None], default=None)
-        marks = spark.createDataFrame([(batch_id, high)], "batch long, latest_us long")
-        overwrite_partitions(marks, progress, ["batch"])
-        if high is not None:
-            # Days whose closing time passed during this batch are emitted now, once.
+        overwrite_partitions(
+            spark.createDataFrame([(batch_id, high)], "batch long, latest_us long"), progress, ["batch"]
+        )
+        if high is not None and table_exists(spark, increments):
             closes = F.unix_date("day").cast("long") * F.lit(86_400_000_000) + F.lit(close_us)
             due = closes <= F.lit(high)
             if before is not None:
                 due = due & (closes > F.lit(before))
-            emitted = (
-                spark.read.parquet(increments)
-                .where(due)
-                .groupBy(*KEYS, "day")
-                .agg(
-                    (F.sum("sum_aqi") / F.when(F.sum("n_aqi") > 0, F.sum("n_aqi"))).alias("mean_aqi"),
-                    F.sum("readings").alias("readings"),
-                    F.sum("late_readings").alias("late_readings"),
-                )
-                .withColumn("batch", F.lit(batch_id).cast("long"))
-            )
-            overwrite_partitions(emitted, closed, ["batch"])
-        batch.unpersist()
-
-    return write
+            emitted = _daily_totals(spark.read.parquet(increments).where(due))
+            overwrite_partitions(emitted.withColumn("batch", F.lit(batch_id).cast("long")), closed, ["batch"])
+        record_seen(fresh, batch_id, seen)
+        fresh.unpersist()
 
-
-def start_daily_city_aqi(stream: DataFrame, folder: str, checkpoint: str, close_after_hours: int = 48,
-                         window: str = DEDUPE_WINDOW, available_now: bool = True) -> StreamingQuery:
-    """Daily mean AQI per city by observation day; readings arriving more than
-    ``close_after_hours`` after their day ends are counted as late instead."""
-    writer = (
-        deduplicated(stream, window)
-        .writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_write_daily(folder, close_after_hours))
-    )
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start(stream, write, checkpoint, available_now)
 
 
 def daily_city_aqi_view(spark: SparkSession, folder: str) -> DataFrame:
     """Every (country, city, day) seen so far, closed or not, from the stored increments."""
-    inc = spark.read.parquet(f"{folder}/increments")
-    return inc.groupBy(*KEYS, "day").agg(
-        (F.sum("sum_aqi") / F.when(F.sum("n_aqi") > 0, F.sum("n_aqi"))).alias("mean_aqi"),
-        F.sum("readings").alias("readings"),
-        F.sum("late_readings").alias("late_readings"),
-    )
+    return _daily_totals(spark.read.parquet(f"{folder}/increments"))
