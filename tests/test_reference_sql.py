@@ -38,6 +38,27 @@ BATCH_CASES = [
     (jobs.geocode_misses, "operators/geocode_misses.sql", ["country"]),
 ]
 
+# Zone reports: each SQL file is a final SELECT over the K = 4 zones of risk_zones.sql.
+ZONES_SQL = "operators/risk_zones.sql"
+ZONE_CASES = [
+    (jobs.kmeans_zones, "operators/kmeans_zones.sql", ["country", "city"]),
+    (jobs.kmeans_centroids, "operators/kmeans_centroids.sql", ["risk_level", "feature"]),
+    (jobs.assign_zones_from_model, "operators/assign_zones_from_model.sql", ["country", "city"]),
+    (jobs.zone_sizes, "operators/zone_sizes.sql", ["risk_level"]),
+    (jobs.zone_summary, "operators/zone_summary.sql", ["risk_level"]),
+    (jobs.zone_profile, "operators/zone_profile.sql", ["risk_level", "feature"]),
+    (jobs.zone_profile_normalized, "operators/zone_profile_normalized.sql", ["risk_level", "feature"]),
+    (jobs.zone_pollutant_means, "operators/zone_pollutant_means.sql", ["risk_level", "pollutant"]),
+    (jobs.top_cities_per_zone, "operators/top_cities_per_zone.sql", ["risk_level", "rank"]),
+    (jobs.top_countries_per_zone, "operators/top_countries_per_zone.sql", ["risk_level"]),
+    (jobs.city_explorer, "operators/city_explorer.sql", ["rank"]),
+    (jobs.filter_zone, "operators/filter_zone.sql", ["country", "city"]),
+    (jobs.country_zone_mix, "operators/country_zone_mix.sql", ["country", "risk_level"]),
+    (jobs.country_summary, "operators/country_summary.sql", ["country"]),
+    (jobs.geocode_countries, "operators/geocode_countries.sql", ["country"]),
+    (jobs.map_markers, "operators/map_markers.sql", ["country"]),
+]
+
 STREAM_CASES = [
     (jobs.stream_clean_readings, "streaming/distinct_readings.sql", ["reading_id"]),
     (jobs.stream_city_means, "streaming/distinct_city_means.sql", ["country", "city"]),
@@ -46,12 +67,15 @@ STREAM_CASES = [
 ]
 
 
-def run_sql(data_dir: str, sql_file: str) -> pd.DataFrame:
+def run_sql(data_dir: str, sql_file: str, prefix: str | None = None) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    table = con.sql((PACKAGE / sql_file).read_text()).fetch_arrow_table()
+    text = (PACKAGE / sql_file).read_text()
+    if prefix:
+        text = (PACKAGE / prefix).read_text() + "\n" + text
+    table = con.sql(text).fetch_arrow_table()
     return table.to_pandas(date_as_object=True)
 
 
@@ -109,6 +133,14 @@ def test_batch_job_matches_sql(spark, data_root, job, sql_file, keys):
         assert_same_rows(got, want, keys)
 
 
+@pytest.mark.parametrize("job,sql_file,keys", ZONE_CASES, ids=[c[0].__name__ for c in ZONE_CASES])
+def test_zone_report_matches_sql(spark, data_root, job, sql_file, keys):
+    for data_dir in _data_dirs(data_root):
+        got = job(spark, data_dir).toPandas()
+        want = run_sql(data_dir, sql_file, prefix=ZONES_SQL)
+        assert_same_rows(got, want, keys)
+
+
 @pytest.mark.parametrize("job,sql_file,keys", STREAM_CASES, ids=[c[0].__name__ for c in STREAM_CASES])
 def test_stream_result_matches_sql(spark, data_root, scratch_dir, job, sql_file, keys):
     data_dir = os.path.join(data_root, "odd")
