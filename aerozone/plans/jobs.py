@@ -365,6 +365,13 @@ def country_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return geo.country_summary(zoned)
 
 
+def region_zone_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region of the country names table: countries, cities, mean city AQI and the
+    modal K = 4 risk level, for reporting above country level."""
+    _, fit, zoned = _zoned(spark, data_dir)
+    return geo.region_summary(zoned, dimensions.load_regions(spark, data_dir), fit.k)
+
+
 def geocode_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country summaries with centroid coordinates, for countries that have them."""
     _, _, zoned = _zoned(spark, data_dir)

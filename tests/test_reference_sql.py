@@ -55,6 +55,7 @@ ZONE_CASES = [
     (jobs.filter_zone, "operators/filter_zone.sql", ["country", "city"]),
     (jobs.country_zone_mix, "operators/country_zone_mix.sql", ["country", "risk_level"]),
     (jobs.country_summary, "operators/country_summary.sql", ["country"]),
+    (jobs.region_zone_summary, "operators/region_zone_summary.sql", ["region"]),
     (jobs.geocode_countries, "operators/geocode_countries.sql", ["country"]),
     (jobs.map_markers, "operators/map_markers.sql", ["country"]),
 ]
