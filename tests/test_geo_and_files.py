@@ -169,3 +169,30 @@ def test_files_risk_zones_runs(spark, sf0001, zone):
     out = jobs.files_risk_zones(spark, sf0001)
     assert out.count() > 0
     assert set(r.risk_level for r in out.select("risk_level").distinct().collect()) == {0, 1, 2, 3}
+
+
+def test_region_summary_nulls_and_mode_ties(spark):
+    # Made-up zoned cities: a region with a tied mode, a country with a null region,
+    # an unlisted country, and a name listed with different case.
+    zoned = spark.createDataFrame(
+        [
+            ("Alpha", "a1", 10.0, 3), ("Alpha", "a2", 20.0, 3),
+            ("Beta", "b1", 30.0, 1), ("Beta", "b2", 40.0, 1),
+            ("Gamma", "g1", 50.0, 0),
+            ("Delta", "d1", 60.0, 2),
+            ("ALPHA", "x1", 70.0, 2),
+        ],
+        "country string, city string, aqi_value double, risk_level int",
+    )
+    regions = dimensions.country_regions(spark.createDataFrame(
+        [("Alpha", "AA", "North"), ("Beta", "BB", "North"), ("Gamma", "GG", None), (None, "ZZ", "South")],
+        "name string, alpha_2 string, region string"))
+    got = {r.region: r for r in geo.region_summary(zoned, regions, 4).collect()}
+    assert set(got) == {"North", None}
+    north = got["North"]
+    assert (north.countries, north.cities, north.risk_level) == (2, 4, 1)
+    assert math.isclose(north.mean_aqi, 25.0)
+    rest = got[None]
+    # Gamma (null region), Delta and ALPHA (not listed): levels 0, 2, 2.
+    assert (rest.countries, rest.cities, rest.risk_level) == (3, 3, 2)
+    assert math.isclose(rest.mean_aqi, 60.0)
