@@ -18,7 +18,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     a join broadcasts it.
     """
     path = f"{run_folder(df.sparkSession, name)}/{name}.parquet"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -31,6 +31,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.dataset as pads
 import pyarrow.fs as pafs
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -109,14 +110,32 @@ def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, TextB
                 yield int(part[low]), block, row[block.first : block.last], ids[block.first : block.last]
 
 
+# Anchors are told apart by this many bytes; a false match costs some work and no result.
+_KEY_BYTES = 6
+
+
+def _keys(hashes: np.ndarray) -> np.ndarray:
+    """Anchor hashes cut to their key, with the lowest bit free."""
+    return hashes >> np.uint64(65 - 8 * _KEY_BYTES) << np.uint64(1)
+
+
+def _pack_keys(keys: np.ndarray) -> bytes:
+    return keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_KEY_BYTES].tobytes()
+
+
+def _unpack_keys(data: pa.Buffer) -> np.ndarray:
+    own = np.frombuffer(data, np.uint8).reshape(-1, _KEY_BYTES)
+    return np.pad(own, ((0, 0), (0, 8 - _KEY_BYTES))).view("<u8").ravel()
+
+
 def _emit_anchors(buckets: int) -> Callable:
-    """The distinct anchor hashes of each block; the lowest bit tells of a second document."""
+    """The distinct anchor keys of each block; the lowest bit tells of a second document."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = SpanHasher()
         for part, block, _, _ in _text_blocks(batches):
             found = _anchors(block, hasher)
-            keys = found.hashes & ~np.uint64(1)
+            keys = _keys(found.hashes)
             order = np.lexsort((found.text, keys))
             keys, text = keys[order], found.text[order]
             new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else np.empty(0, np.int64)
@@ -125,55 +144,55 @@ def _emit_anchors(buckets: int) -> Callable:
             keys = keys[new]
             order, at = _dealt(keys, buckets)
             keys = (keys | several)[order]
-            rows = [(b, part, keys[at[b] : at[b + 1]].tobytes()) for b in np.flatnonzero(np.diff(at)).tolist()]
+            rows = [(b, part, _pack_keys(keys[at[b] : at[b + 1]])) for b in np.flatnonzero(np.diff(at)).tolist()]
             if rows:
                 yield _blob_batch(rows)
 
     return emit
 
 
-def _by_part(bucket: int, parts: np.ndarray, data: np.ndarray) -> pa.Table:
+def _by_part(bucket: int, parts: np.ndarray, data: np.ndarray, pack: Callable = np.ndarray.tobytes) -> pa.Table:
     """One row per part with that part's records."""
     order = np.argsort(parts, kind="stable")
     parts, data = parts[order], data[order]
     cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(parts)] if len(parts) else [0]
-    rows = [(bucket, int(parts[a]), data[a:b].tobytes()) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+    rows = [(bucket, int(parts[a]), pack(data[a:b])) for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
     return pa.Table.from_batches([_blob_batch(rows)] if rows else [], pa.schema([("bucket", pa.int32()), ("part", pa.int64()), ("data", pa.binary())]))
 
 
-def _read(table: pa.Table, kind: np.dtype | type) -> tuple[int, np.ndarray, np.ndarray]:
+def _read(table: pa.Table, unpack: Callable) -> tuple[int, np.ndarray, np.ndarray]:
     """All records of a bucket, and the part that each came from."""
-    each = [np.frombuffer(x.as_buffer(), kind) for x in table.column("data")]
+    each = [unpack(x.as_buffer()) for x in table.column("data")]
     parts = np.repeat(table.column("part").to_numpy(), [len(x) for x in each])
     return table.column("bucket")[0].as_py(), parts, np.concatenate(each)
 
 
 def _shared_anchors(table: pa.Table) -> pa.Table:
     """Tell each part which of its anchors occur in another document."""
-    bucket, parts, keys = _read(table, np.uint64)
+    bucket, parts, keys = _read(table, _unpack_keys)
     plain = keys & ~np.uint64(1)
     order = np.argsort(plain)
     same = np.zeros(len(keys) + 1, bool)
     same[1:-1] = plain[order[1:]] == plain[order[:-1]]
     shared = (keys & np.uint64(1)).astype(bool)
     shared[order] |= same[1:] | same[:-1]
-    return _by_part(bucket, parts[shared], plain[shared])
+    return _by_part(bucket, parts[shared], plain[shared], _pack_keys)
 
 
 class _PartFiles:
     """Reads what a table partitioned by ``part`` holds for one part."""
 
-    def __init__(self, folder: str, kind: np.dtype | type) -> None:
+    def __init__(self, folder: str, unpack: Callable) -> None:
         self._fs, self._root = pafs.FileSystem.from_uri(folder if ":/" in folder else f"file://{folder}")
-        self._kind, self._part, self._found = kind, None, np.empty(0, kind)
+        self._unpack, self._part, self._found = unpack, None, unpack(pa.py_buffer(b""))
 
     def __call__(self, part: int, order: str | None = None) -> np.ndarray:
         if part != self._part:
             path = f"{self._root}/part={part}"
-            self._part, self._found = part, np.empty(0, self._kind)
+            self._part, self._found = part, self._unpack(pa.py_buffer(b""))
             if self._fs.get_file_info(path).type != pafs.FileType.NotFound:
                 data = pads.dataset(path, filesystem=self._fs, format="parquet").to_table(columns=["data"]).column("data")
-                self._found = np.concatenate([self._found, *(np.frombuffer(x.as_buffer(), self._kind) for x in data)])
+                self._found = np.concatenate([self._found, *(self._unpack(x.as_buffer()) for x in data)])
             self._found = np.sort(self._found, order=order)
         return self._found
 
@@ -185,19 +204,38 @@ _PIECE = np.dtype([("row", "<i8"), ("id", "<i8"), ("base", "<i8"), ("first", "u1
 _GONE = np.dtype([("row", "<i8"), ("start", "<i8"), ("end", "<i8")])
 
 
+def _pack_pieces(pieces: np.ndarray) -> bytes:
+    """Pieces field by field, as like symbols compress well."""
+    fields = b"".join(np.ascontiguousarray(pieces[name]).tobytes() for name in _PIECE.names)
+    return zstandard.ZstdCompressor(level=1).compress(fields)
+
+
+def _unpack_pieces(data: pa.Buffer) -> np.ndarray:
+    fields = zstandard.ZstdDecompressor().decompress(data)
+    pieces, at = np.empty(len(fields) // _PIECE.itemsize, _PIECE), 0
+    for name in _PIECE.names:
+        field = np.frombuffer(fields, _PIECE[name], len(pieces), at)
+        pieces[name], at = field, at + _PIECE[name].itemsize * len(pieces)
+    return pieces
+
+
+def _unpack_gone(data: pa.Buffer) -> np.ndarray:
+    return np.frombuffer(data, _GONE)
+
+
 def _emit_pieces(folder: str, buckets: int) -> Callable:
     """The text around each shared anchor.
 
     Of equal pieces in a block, only those of the smallest id go on. The others are settled
-    here (bucket -1), so a passage that a third of all documents share costs its collection
+    here and sent to buckets that pass them on, so a passage that a third of all documents share costs its collection
     one piece for each block.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, shared = SpanHasher(), _PartFiles(folder, np.uint64)
+        hasher, shared = SpanHasher(), _PartFiles(folder, _unpack_keys)
         for part, block, row, ids in _text_blocks(batches):
             found = _anchors(block, hasher)
-            wanted, keys = shared(part), found.hashes & ~np.uint64(1)
+            wanted, keys = shared(part), _keys(found.hashes)
             if not len(wanted) or not len(keys):
                 continue
             hit = np.flatnonzero(wanted[np.minimum(np.searchsorted(wanted, keys), len(wanted) - 1)] == keys)
@@ -218,7 +256,7 @@ def _emit_pieces(folder: str, buckets: int) -> Callable:
                 gone = np.empty(int(settled.sum()), _GONE)
                 gone["row"], gone["start"] = row[text[settled]], (first - begins)[settled]
                 gone["end"] = (last - begins)[settled] + STRING_BYTES
-                rows.append((-1, part, gone.tobytes()))
+                rows.append((buckets + part % buckets, part, gone.tobytes()))
             on = np.flatnonzero(~settled)
             pieces = np.zeros(len(on), _PIECE)
             base = at[on] - (_PLACES - 1)
@@ -229,7 +267,7 @@ def _emit_pieces(folder: str, buckets: int) -> Callable:
             pieces["symbols"] = np.where(inside, block.data[np.clip(where, 0, len(block.data) - 1)], 0)
             order, cuts = _dealt(keys[on], buckets)
             pieces = pieces[order]
-            rows += [(b, part, pieces[cuts[b] : cuts[b + 1]].tobytes()) for b in np.flatnonzero(np.diff(cuts)).tolist()]
+            rows += [(b, part, _pack_pieces(pieces[cuts[b] : cuts[b + 1]])) for b in np.flatnonzero(np.diff(cuts)).tolist()]
             yield _blob_batch(rows)
 
     return emit
@@ -271,9 +309,18 @@ def repeated_strings(pieces: np.ndarray) -> np.ndarray:
     return gone
 
 
-def _compare(table: pa.Table) -> pa.Table:
+def _compare(buckets: int) -> Callable:
     """Find a collection's repeated strings and tell each part which bytes go."""
-    bucket, parts, pieces = _read(table, _PIECE)
+
+    def compare(table: pa.Table) -> pa.Table:
+        if table.column("bucket")[0].as_py() >= buckets:
+            return table
+        return _gone_bytes(*_read(table, _unpack_pieces))
+
+    return compare
+
+
+def _gone_bytes(bucket: int, parts: np.ndarray, pieces: np.ndarray) -> pa.Table:
     covered = np.zeros((len(pieces), _PLACES + 2), np.int8)
     covered[:, 1:-1] = repeated_strings(pieces)
     change = np.diff(covered, axis=1)
@@ -287,7 +334,7 @@ def _compare(table: pa.Table) -> pa.Table:
 
 def _cut(folder: str) -> Callable:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        removed = _PartFiles(folder, _GONE)
+        removed = _PartFiles(folder, _unpack_gone)
         for part, block, row, ids in _text_blocks(batches):
             gone = removed(part, "row")
             # A part's rows are numbered in order, and a block holds neighbouring rows.
@@ -333,8 +380,7 @@ def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: s
     rows = stored(docs.select(row, F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text")), "numbered_texts")
     anchors = rows.mapInArrow(_emit_anchors(buckets), _BLOBS)
     shared = _store_by_part(anchors.groupBy("bucket").applyInArrow(_shared_anchors, _BLOBS), "shared_anchors")
-    pieces = stored(rows.mapInArrow(_emit_pieces(shared, buckets), _BLOBS), "pieces")
-    compared = pieces.where("bucket >= 0").groupBy("bucket").applyInArrow(_compare, _BLOBS)
-    removed = _store_by_part(compared.union(pieces.where("bucket < 0")), "removed_bytes")
+    pieces = rows.mapInArrow(_emit_pieces(shared, buckets), _BLOBS)
+    removed = _store_by_part(pieces.groupBy("bucket").applyInArrow(_compare(buckets), _BLOBS), "removed_bytes")
     result = "id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string"
     return rows.mapInArrow(_cut(removed), result).withColumnRenamed("id", id_col)
