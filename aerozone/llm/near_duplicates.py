@@ -30,8 +30,13 @@ PARTS = BANDS * ROWS
 # Points are drawn until about this many have fallen to each part.
 _POINTS = 8.0
 _STEP = np.uint64(0x9FB21C651E98DF25)
-# In how many rounds each group of candidates is compared with one of its members.
-_LEADER_ROUNDS = 2
+# Texts that share a band are first compared with one of them, then each with the closest
+# text of another class, and then with all likely texts of other classes.
+_TURNS = ("leader", "closest", "all")
+# Signatures are held against each other in blocks of this many texts.
+_BLOCK_TEXTS = 2048
+# A pair at similarity 0.8 agrees in 64 of 80 parts, give or take 3.6; five times that less.
+_LEAST_AGREEING = 46
 
 _WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
@@ -123,7 +128,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(pc.utf8_lower(batch.column("text"))):
             shingles, text, count, keys = _shingles(block, hasher)
             texts = len(block.starts)
-            bands = _bands(signatures(shingles, text, count, texts)).view(np.int64)
+            earliest = signatures(shingles, text, count, texts)
+            bands = _bands(earliest).view(np.int64)
+            parts = mix(earliest.view(np.uint64)).astype(np.uint32)
             offsets = pa.array(np.arange(texts + 1, dtype=np.int32) * BANDS)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -132,8 +139,9 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(keys[1].view(np.int64)),
                     pa.array(np.bincount(text, count, minlength=texts).astype(np.int64)),
                     pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())),
+                    pa.array([row.tobytes() for row in parts], pa.binary()),
                 ],
-                names=["id", "key", "check", "size", "bands"],
+                names=["id", "key", "check", "size", "bands", "parts"],
             )
 
 
@@ -160,6 +168,46 @@ def _similar(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFr
     return both.where(shared >= min_similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
 
 
+def _agreeing(closest: bool, table: pa.Table) -> pa.Table:
+    """Pairs of a queried text and another one of its block, in different classes, whose
+    signatures agree in enough parts; for ``closest``, the best one for each query only."""
+    group = np.asarray(table.column("bucket")) * 31 + np.asarray(table.column("block"))
+    order = np.argsort(group, kind="stable")
+    cuts = [0, *(np.flatnonzero(np.diff(group[order])) + 1).tolist(), len(order)]
+    node, root = table.column("node").to_numpy(), table.column("root").to_numpy()
+    asks = table.column("asks").to_numpy()
+    parts = np.frombuffer(b"".join(table.column("parts").to_pylist()), np.uint32).reshape(-1, PARTS)
+    pairs = [np.empty((0, 2), np.int64)]
+    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
+        own = order[low:high]
+        others = own[~asks[own]]
+        for query in own[asks[own]].tolist():
+            agree = (parts[others] == parts[query]).sum(axis=1) * (root[others] != root[query])
+            alike = np.flatnonzero(agree >= _LEAST_AGREEING)
+            if closest and len(alike):
+                alike = alike[[np.argmax(agree[alike])]]
+            found = node[others[alike]]
+            pairs.append(np.stack([np.minimum(found, node[query]), np.maximum(found, node[query])], axis=1))
+    found = np.unique(np.concatenate(pairs), axis=0)
+    return pa.table({"a": found[:, 0], "b": found[:, 1]})
+
+
+def _still_apart(placed: DataFrame, split: DataFrame, parts: DataFrame, closest: bool) -> DataFrame:
+    """Likely pairs between different classes of a bucket.
+
+    The texts outside a bucket's most common class are the queries, and go to each block of
+    the bucket's texts; a pair is a row only if the signatures agree.
+    """
+    slots = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    sized = split.select("bucket", "main", F.ceil(F.col("n") / _BLOCK_TEXTS).cast("int").alias("blocks"))
+    rows = placed.join(sized, "bucket").join(parts, "node")
+    texts = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("asks", F.lit(False))
+    queries = rows.where("root <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("asks", F.lit(True))
+    both = texts.unionByName(queries).select("bucket", "block", "node", "root", "asks", "parts")
+    slot = F.pmod(F.xxhash64("bucket", "block"), F.lit(slots)).alias("slot")
+    return both.groupBy(slot).applyInArrow(lambda table: _agreeing(closest, table), "a long, b long").distinct()
+
+
 def _ordered(a: str, b: str) -> list:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
@@ -174,13 +222,14 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     texts that equal its own, or null. Rows that repeat an id count as one document.
 
     Texts that are equal word by word are represented by one of them throughout. A band
-    shared by very many texts costs one comparison for each of them: all are compared with
-    one member, and then only texts that are still in different classes with each other.
+    shared by very many texts costs a few comparisons for each of them: all are compared with
+    one member at a time, and then only the texts still outside the band's most common class
+    are held against the others, by their signatures first. Ids are whole numbers.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     filled = texts.withColumn("text", F.coalesce("text", F.lit("")))
-    signed = stored(filled.mapInArrow(_sign, f"id {kind}, key long, check long, size long, bands array<long>"), "signatures")
+    signed = stored(filled.mapInArrow(_sign, f"id {kind}, key long, check long, size long, bands array<long>, parts binary"), "signatures")
     nodes = stored(signed.groupBy("key", "check").agg(F.min("id").alias("node")), "distinct_texts")
 
     own = signed.join(nodes, ["key", "check"]).where("id = node and size > 0")
@@ -190,23 +239,29 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     compared = filled.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
     sets = stored(compared.mapInArrow(_elements, f"id {kind}, elements array<long>").dropDuplicates(["id"]), "shingle_sets")
 
+    # The text that shares most bands with others is likely the origin of its group.
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    known = members.join(crowds, "bucket").groupBy("node").agg(F.sum("n").alias("known"))
+    members = stored(members.join(known, "node"), "known_members")
+
     links, classes = None, members.select("node", F.col("node").alias("root")).distinct()
-    for turn in range(_LEADER_ROUNDS + 1):
+    for turn in _TURNS:
         placed = members.join(classes, "node")
         split = placed.groupBy("bucket").agg(
             F.min("root").alias("low"),
             F.max("root").alias("high"),
-            F.min_by(F.struct("node", "size", "root"), F.struct(F.xxhash64("node", F.lit(turn)), "node")).alias("leader"),
+            F.count("*").alias("n"),
+            F.mode("root", True).alias("main"),
+            F.min_by(F.struct("node", "size", "root"), F.struct(-F.col("known"), "node")).alias("leader"),
         )
         split = split.where("low < high")
-        if turn < _LEADER_ROUNDS:
-            other = split.select("bucket", "leader.*").toDF("bucket", "other", "other_size", "other_root")
+        if turn == "leader":
+            leaders = split.select("bucket", "leader.*").toDF("bucket", "other", "other_size", "other_root")
+            alike = F.least("size", "other_size") >= min_similarity * F.greatest("size", "other_size")
+            met = placed.join(leaders, "bucket").where(alike & (F.col("root") != F.col("other_root")))
+            pairs = met.select(*_ordered("node", "other")).distinct()
         else:
-            still_split = split.select("bucket")
-            placed = placed.join(still_split, "bucket")
-            other = placed.toDF("bucket", "other", "other_size", "other_root")
-        alike = F.least("size", "other_size") >= min_similarity * F.greatest("size", "other_size")
-        pairs = placed.join(other, "bucket").where(alike & (F.col("root") != F.col("other_root"))).select(*_ordered("node", "other")).distinct()
+            pairs = _still_apart(placed.select("bucket", "node", "root"), split, own.select("node", "parts").dropDuplicates(["node"]), turn == "closest")
         found = stored(_similar(pairs, sets, min_similarity), f"links_{turn}")
         links = found if links is None else links.union(found)
         roots = connected_components(links)
