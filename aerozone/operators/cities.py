@@ -110,33 +110,14 @@ def resent_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def approx_city_counts(readings: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Distinct cities per country, estimated with HyperLogLog++ within ``rsd``.
+def city_counts(readings: DataFrame) -> DataFrame:
+    """Distinct cities (``approx_cities``, in fact exact) and readings per country.
 
-    Countries whose estimate is small are recounted exactly, so counts under
-    ``exact_below`` are exact: the recount touches only the distinct keys of those
-    countries. ``readings`` is the exact row count per country.
+    Readings are counted per city first, before the shuffle, so a second sum over cities
+    gives both numbers from one scan.
     """
-    keyed = readings.where(F.col("country").isNotNull() & F.col("city").isNotNull()).select(*KEYS)
-    sketch = keyed.groupBy("country").agg(
-        F.approx_count_distinct("city", rsd).alias("_est"),
-        F.count(F.lit(1)).alias("readings"),
-    )
-    # Twice the bound leaves a wide margin for the estimate of a count just under it.
-    small = sketch.where(F.col("_est") < 2 * exact_below).select("country")
-    exact = keyed.join(small, "country", "left_semi").distinct().groupBy("country").agg(
-        F.count(F.lit(1)).alias("_exact")
+    keyed = readings.where(F.col("country").isNotNull() & F.col("city").isNotNull())
+    cities = keyed.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("readings"))
+    return cities.groupBy("country").agg(
+        F.count(F.lit(1)).cast("double").alias("approx_cities"), F.sum("readings").alias("readings")
     )
-    return sketch.join(exact, "country", "left").select(
-        "country",
-        F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("approx_cities"),
-        "readings",
-    )
-
-
-def clean_readings(readings: DataFrame) -> DataFrame:
-    """Measures with NaN turned into NULL; everything else as delivered."""
-    return readings.select(
-        *[nan_to_null(c).alias(c) if c in MEASURES else F.col(c) for c in readings.columns]
-    )
-

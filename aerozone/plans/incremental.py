@@ -1,80 +1,67 @@
 """Keeping a stored city feature table current as batches of readings arrive.
 
-The store keeps, per city, the sum and non-null count of each measure and its number
-of readings, so a batch merges by addition and means are derived on read. Only the
-hash buckets a batch touches are rewritten. Each row records the last batch applied
-to it and the store logs applied batches: replaying a batch, whole or after a crash
-half-way through its rewrite, changes nothing.
+The store keeps, per batch and city, the sum and non-null count of each measure and the
+number of readings; means are sums over batches. A batch only ever writes its own
+partition. Replaying one, after a crash half-way or by mistake, replaces what it wrote
+before, and batches may arrive in any order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerozone.columns import KEYS, MEASURES
 from aerozone.operators.cities import add_features
-from aerozone.session import cut_lineage
 from aerozone.sources.readings import keyed_measures
-from aerozone.streaming.sources import bucket_of, overwrite_partitions, table_exists
+from aerozone.streaming.sources import overwrite_partitions, read_stored
 
-STORE_BUCKETS = 64
 _SUMS = [f"sum_{m}" for m in MEASURES] + [f"n_{m}" for m in MEASURES] + ["readings"]
+_STORE_SCHEMA = ", ".join(
+    [f"{k} string" for k in KEYS]
+    + ["readings long"]
+    + [f"sum_{m} double, n_{m} long" for m in MEASURES]
+    + ["batch long"]
+)
 
 
-def _batch_sums(readings: DataFrame, batch_id: int, buckets: int) -> DataFrame:
+def _batch_sums(readings: DataFrame, batch: Column) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("readings")]
     for m in MEASURES:
         aggs += [F.sum(m).alias(f"sum_{m}"), F.count(m).alias(f"n_{m}")]
-    return (
-        keyed_measures(readings)
-        .groupBy(*KEYS)
-        .agg(*aggs)
-        .withColumn("last_batch", F.lit(batch_id).cast("long"))
-        .withColumn("bucket", bucket_of(*KEYS, buckets=buckets))
-    )
+    keyed = keyed_measures(readings, batch.cast("long").alias("batch"))
+    return keyed.groupBy(*KEYS, "batch").agg(*aggs)
+
+
+def apply_batch(spark: SparkSession, store: str, batch_id: int, readings: DataFrame) -> None:
+    """Store one batch of readings, in place of what the same batch stored before."""
+    overwrite_partitions(_batch_sums(readings, F.lit(batch_id)), f"{store}/cities", ["batch"])
+
+
+def _arrival_month() -> Column:
+    """UTC month of arrival as a number such as 202601; 0 for readings without a time."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / F.lit(86400)).cast("int"))
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
-def applied_batches(spark: SparkSession, store: str) -> set[int]:
-    log = f"{store}/applied"
-    if not table_exists(spark, log):
-        return set()
-    return {r[0] for r in spark.read.parquet(log).select("batch").distinct().collect()}
-
-
-def apply_batch(spark: SparkSession, store: str, batch_id: int, readings: DataFrame,
-                buckets: int = STORE_BUCKETS) -> bool:
-    """Merge one batch of readings into the store; False if it was already applied."""
-    if batch_id in applied_batches(spark, store):
-        return False
-    table = f"{store}/cities"
-    new = _batch_sums(readings, batch_id, buckets)
-    if table_exists(spark, table):
-        touched = new.select("bucket").distinct()
-        old = spark.read.parquet(table).join(touched, "bucket", "left_semi")
-        o, n = old.alias("o"), new.alias("n")
-        joined = o.join(n, [F.col(f"o.{k}") == F.col(f"n.{k}") for k in KEYS], "full_outer")
-        done = F.coalesce(F.col("o.last_batch"), F.lit(-1)) >= batch_id
-        cols = [F.coalesce(F.col(f"o.{k}"), F.col(f"n.{k}")).alias(k) for k in KEYS]
-        for c in _SUMS:
-            inc = F.when(done, F.lit(0)).otherwise(F.coalesce(F.col(f"n.{c}"), F.lit(0)))
-            cols.append((F.coalesce(F.col(f"o.{c}"), F.lit(0)) + inc).alias(c))
-        cols.append(F.greatest(F.col("o.last_batch"), F.col("n.last_batch")).alias("last_batch"))
-        cols.append(F.coalesce(F.col("o.bucket"), F.col("n.bucket")).alias("bucket"))
-        merged = joined.select(*cols)
-        # The rewrite reads the partitions it replaces, so it is materialised first.
-        overwrite_partitions(cut_lineage(merged), table, ["bucket"])
-    else:
-        overwrite_partitions(new, table, ["bucket"])
-    marks = spark.createDataFrame([(batch_id, True)], "batch long, applied boolean")
-    overwrite_partitions(marks, f"{store}/applied", ["batch"])
-    return True
+def apply_new_arrivals(spark: SparkSession, store: str, readings: DataFrame) -> None:
+    """Bring the store up to date with a feed that has grown at its end.
+
+    A batch is a month of arrivals. The last month stored may have been incomplete, so it is
+    read again with all later ones; earlier months are skipped in the scan.
+    """
+    last = read_stored(spark, f"{store}/cities", _STORE_SCHEMA).agg(F.max("batch")).first()[0]
+    if last:
+        start = F.lit(f"{last // 100:04d}-{last % 100:02d}-01T00:00:00Z").cast("timestamp")
+        readings = readings.where((F.col("ingested_at") >= start) | F.col("ingested_at").isNull())
+    overwrite_partitions(_batch_sums(readings, _arrival_month()), f"{store}/cities", ["batch"])
 
 
 def stored_city_means(spark: SparkSession, store: str) -> DataFrame:
     """Mean of each measure per city (NULL where no reading had a value) and readings."""
-    stored = spark.read.parquet(f"{store}/cities")
-    return stored.select(
+    stored = read_stored(spark, f"{store}/cities", _STORE_SCHEMA)
+    totals = stored.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in _SUMS])
+    return totals.select(
         *KEYS,
         *[(F.col(f"sum_{m}") / F.when(F.col(f"n_{m}") > 0, F.col(f"n_{m}"))).alias(m) for m in MEASURES],
         "readings",
@@ -82,20 +69,5 @@ def stored_city_means(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stored_city_features(spark: SparkSession, store: str) -> DataFrame:
-    """The city feature table as of the last applied batch."""
+    """The city feature table over all batches stored so far."""
     return add_features(stored_city_means(spark, store).drop("readings"))
-
-
-def _arrival_month() -> F.Column:
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / F.lit(86400)).cast("int"))
-    return F.year(day) * 100 + F.month(day)
-
-
-def monthly_batches(readings: DataFrame) -> list[tuple[int, DataFrame]]:
-    """Split readings into batches by UTC calendar month of arrival, in arrival order.
-
-    Only the distinct months (a handful of values) reach the driver.
-    """
-    tagged = readings.withColumn("_m", _arrival_month())
-    months = sorted(r[0] for r in tagged.select("_m").distinct().collect() if r[0] is not None)
-    return [(m, tagged.where(F.col("_m") == m).drop("_m")) for m in months]

@@ -83,8 +83,8 @@ def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct cities per country within 1% (exact under 100), and readings per country."""
-    return city_ops.approx_city_counts(read_readings(spark, data_dir))
+    """Distinct cities and readings per country."""
+    return city_ops.city_counts(read_readings(spark, data_dir))
 
 
 # ---------------------------------------------------------------- K = 4 zones
@@ -410,9 +410,12 @@ def map_markers_dashboard(spark: SparkSession, data_dir: str, k: int = DEFAULT_K
 # ---------------------------------------------------------------- uploaded files
 
 
-def read_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings parsed from the accepted lines of uploaded CSV files."""
-    return reading_files.accepted_readings(read_table(spark, data_dir, READING_LINES_TABLE))
+def read_reading_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load uploaded CSV files that ``output_dir`` doesn't hold yet, accepted lines into its
+    readings table and bad ones into its quarantine; returns all readings loaded so far."""
+    folder = output_dir or run_folder(spark, "loaded-files")
+    stream_files.load_new_files(read_table(spark, data_dir, READING_LINES_TABLE), folder)
+    return stream_files.loaded_readings(spark, folder)
 
 
 def reading_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -488,8 +491,9 @@ def _readings_stream(spark: SparkSession, data_dir: str, max_files: int | None =
 def stream_clean_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Land the reading feed as a clean table, each reading once, NaN as NULL."""
     folder, ckpt = _stream_run(spark, "clean-readings", output_dir)
-    stream_readings.start_clean_readings(_readings_stream(spark, data_dir), f"{folder}/readings", ckpt).awaitTermination()
-    return stream_readings.clean_readings_view(spark, f"{folder}/readings")
+    feed = _readings_stream(spark, data_dir)
+    stream_readings.start_clean_readings(feed, f"{folder}/readings", ckpt).awaitTermination()
+    return stream_readings.clean_readings_view(spark, f"{folder}/readings", feed.schema)
 
 
 def stream_city_means(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -516,8 +520,7 @@ def stream_reading_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def upsert_city_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the feed month by month into a stored city feature table; return its final state."""
+    """Bring a stored city feature table up to date with the feed; return its final state."""
     store = output_dir or run_folder(spark, "city-store")
-    for batch_id, batch in incremental.monthly_batches(read_readings(spark, data_dir)):
-        incremental.apply_batch(spark, store, batch_id, batch)
+    incremental.apply_new_arrivals(spark, store, read_readings(spark, data_dir))
     return incremental.stored_city_features(spark, store)

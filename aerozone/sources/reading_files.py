@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from aerozone.columns import MEASURES, READING_FILE_COLUMNS
 
-# Cell values read as missing (compared after trimming white space).
+# Cell values read as missing; measures are trimmed first.
 MISSING_TOKENS = ["", "NA", "N/A", "n/a", "null", "NULL", "NaN", "nan", "-nan", "None", "#N/A"]
 
-# One CSV field, starting at the line start or right after a comma: a quoted field with
-# "" escapes, or a run of non-commas (possibly empty).
-_FIELD = r'(?<=^|,)("(?:[^"]|"")*+"|[^,]*)'
+# One CSV field, starting at the line start or right after a comma: any run of quoted
+# parts, which may hold commas, and other characters. A quote that is never closed is text.
+_FIELD = r'(?<=^|,)((?:[^",]++|"[^"]*+"|")*+)'
 # A decimal number such as 57, 57.0, -3.5 or .5.
 _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
 _QUOTED = r'^"[\s\S]*"$'
@@ -93,8 +93,9 @@ def classified(lines: DataFrame) -> DataFrame:
         "file_name", "line_no", "line", _without_cr(F.col("line")).alias("_text")
     )
     joined = data.join(head, "file_name", "left").withColumn("_fields", split_fields(F.col("_text")))
+    # A line that is too short has no value there, and a column that is missing has place -1.
     values = {
-        c: F.element_at(F.col("_fields"), F.array_position(F.col("names"), F.lit(c)).cast("int"))
+        c: F.get(F.col("_fields"), F.array_position(F.col("names"), F.lit(c)).cast("int") - 1)
         for c in READING_FILE_COLUMNS
     }
     bad_number = None
@@ -113,9 +114,9 @@ def classified(lines: DataFrame) -> DataFrame:
     for c in READING_FILE_COLUMNS:
         v = values[c]
         if c in MEASURES:
-            typed = F.when(_is_missing(v), F.lit(None)).otherwise(_strip(v)).cast("double")
+            typed = F.when(_is_missing(v), F.lit(None)).otherwise(_strip(v)).try_cast("double")
         else:
-            typed = F.when(_is_missing(v), F.lit(None).cast("string")).otherwise(v)
+            typed = F.when(v.isin(MISSING_TOKENS), F.lit(None).cast("string")).otherwise(v)
         parsed.append(typed.alias(c))
     return joined.select("file_name", "line_no", "line", status.alias("status"), *parsed)
 

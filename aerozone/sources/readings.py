@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerozone.columns import KEYS, MEASURES
@@ -27,12 +27,12 @@ def read_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, READINGS_TABLE)
 
 
-def keyed_measures(readings: DataFrame) -> DataFrame:
-    """Keys and the five measures of rows with both keys, NaN turned into NULL.
+def keyed_measures(readings: DataFrame, *more: Column) -> DataFrame:
+    """Keys, the five measures and any ``more`` columns of rows with both keys, NaN turned into NULL.
 
     Only these seven columns are projected, so the parquet scan reads nothing else, and
     the null-key test is pushed into the scan as ``IsNotNull`` filters.
     """
     return readings.where(F.col("country").isNotNull() & F.col("city").isNotNull()).select(
-        *KEYS, *[nan_to_null(m).alias(m) for m in MEASURES]
+        *KEYS, *[nan_to_null(m).alias(m) for m in MEASURES], *more
     )

@@ -14,8 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aerozone.columns import MEASURES, READING_FILE_COLUMNS
 from aerozone.sources import reading_files
-from aerozone.streaming.sources import overwrite_partitions, table_exists
+from aerozone.streaming.sources import overwrite_partitions, read_stored
+
+
+_READINGS = "file_name string, line_no int, " + ", ".join(
+    f"{c} {'double' if c in MEASURES else 'string'}" for c in READING_FILE_COLUMNS
+)
+_QUARANTINE = "file_name string, line_no int, reason string, line string"
+_LOADED = "file_name string, batch long"
 
 
 def _load_batch(folder: str):
@@ -25,9 +33,8 @@ def _load_batch(folder: str):
 
     def load(lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        if table_exists(spark, loaded):
-            earlier = spark.read.parquet(loaded).where(F.col("batch") != batch_id).select("file_name")
-            lines = lines.join(earlier, "file_name", "left_anti")
+        earlier = read_stored(spark, loaded, _LOADED).where(F.col("batch") != batch_id).select("file_name")
+        lines = lines.join(earlier, "file_name", "left_anti")
         lines = lines.persist()
         tag = F.lit(batch_id).cast("long").alias("batch")
         overwrite_partitions(reading_files.accepted_readings(lines).select("*", tag), readings, ["batch"])
@@ -39,6 +46,13 @@ def _load_batch(folder: str):
     return load
 
 
+def load_new_files(lines: DataFrame, folder: str) -> None:
+    """Load the files of ``lines`` that ``folder`` doesn't hold yet, as one batch."""
+    loaded = read_stored(lines.sparkSession, f"{folder}/loaded_files", _LOADED)
+    last = loaded.agg(F.max("batch")).first()[0]
+    _load_batch(folder)(lines, 0 if last is None else last + 1)
+
+
 def start_reading_files(stream: DataFrame, folder: str, checkpoint: str,
                         available_now: bool = True) -> StreamingQuery:
     """Parse every newly arrived file into ``folder``/readings and ``folder``/quarantine."""
@@ -49,8 +63,8 @@ def start_reading_files(stream: DataFrame, folder: str, checkpoint: str,
 
 
 def loaded_readings(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/readings").drop("batch")
+    return read_stored(spark, f"{folder}/readings", _READINGS)
 
 
 def quarantined_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/quarantine").drop("batch")
+    return read_stored(spark, f"{folder}/quarantine", _QUARANTINE)

@@ -22,11 +22,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from aerozone.columns import KEYS, MEASURES
 from aerozone.functions.features import nan_to_null
 from aerozone.plans import incremental
-from aerozone.streaming.sources import overwrite_partitions, table_exists
+from aerozone.streaming.sources import overwrite_partitions, read_stored
 
 
 def _day_of(col: str) -> Column:
@@ -42,16 +43,14 @@ def fresh_readings(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
         *[nan_to_null(c).alias(c) if c in MEASURES else F.col(c) for c in batch.columns],
         _day_of("ingested_at").alias("ingest_day"),
     ).dropDuplicates(["reading_id"])
-    if table_exists(spark, seen):
-        # The arrival days a batch spans: a handful of values.
-        days = [r[0] for r in rows.select("ingest_day").distinct().collect()]
-        earlier = (
-            spark.read.parquet(seen)
-            .where(F.col("ingest_day").isin(days) & (F.col("batch") != batch_id))
-            .select("ingest_day", "reading_id")
-        )
-        rows = rows.join(earlier, ["ingest_day", "reading_id"], "left_anti")
-    return rows
+    # The arrival days a batch spans: a handful of values.
+    days = [r[0] for r in rows.select("ingest_day").distinct().collect()]
+    earlier = (
+        read_stored(spark, seen, "reading_id long, ingest_day date, batch long")
+        .where(F.col("ingest_day").isin(days) & (F.col("batch") != batch_id))
+        .select("ingest_day", "reading_id")
+    )
+    return rows.join(earlier, ["ingest_day", "reading_id"], "left_anti")
 
 
 def record_seen(fresh: DataFrame, batch_id: int, seen: str) -> None:
@@ -81,8 +80,9 @@ def start_clean_readings(stream: DataFrame, sink: str, checkpoint: str,
     return _start(stream, land, checkpoint, available_now)
 
 
-def clean_readings_view(spark: SparkSession, sink: str) -> DataFrame:
-    return spark.read.parquet(sink).drop("ingest_day", "batch")
+def clean_readings_view(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+    """The readings landed so far, in the columns of the feed (``schema``)."""
+    return read_stored(spark, sink, schema)
 
 
 # ---------------------------------------------------------------- city means
@@ -111,6 +111,11 @@ def city_means_view(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- daily city AQI
 
 
+_INCREMENTS = (
+    "country string, city string, sum_aqi double, n_aqi long, readings long, late_readings long, day date, batch long"
+)
+
+
 def _daily_increments(fresh: DataFrame, batch_id: int, close_after_hours: int) -> DataFrame:
     keyed = fresh.where(F.col("country").isNotNull() & F.col("city").isNotNull())
     day_number = F.floor(F.unix_seconds("observed_at") / F.lit(86400))
@@ -155,19 +160,18 @@ def start_daily_city_aqi(stream: DataFrame, folder: str, checkpoint: str, close_
         fresh = fresh_readings(batch, batch_id, seen).persist()
         overwrite_partitions(_daily_increments(fresh, batch_id, close_after_hours), increments, ["day", "batch"])
         latest = fresh.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
-        before = None
-        if table_exists(spark, progress):
-            before = spark.read.parquet(progress).where(F.col("batch") < batch_id).agg(F.max("latest_us")).first()[0]
+        earlier = read_stored(spark, progress, "latest_us long, batch long").where(F.col("batch") < batch_id)
+        before = earlier.agg(F.max("latest_us")).first()[0]
         high = max([t for t in (latest, before) if t is not None], default=None)
         overwrite_partitions(
             spark.createDataFrame([(batch_id, high)], "batch long, latest_us long"), progress, ["batch"]
         )
-        if high is not None and table_exists(spark, increments):
+        if high is not None:
             closes = F.unix_date("day").cast("long") * F.lit(86_400_000_000) + F.lit(close_us)
             due = closes <= F.lit(high)
             if before is not None:
                 due = due & (closes > F.lit(before))
-            emitted = _daily_totals(spark.read.parquet(increments).where(due))
+            emitted = _daily_totals(read_stored(spark, increments, _INCREMENTS).where(due))
             overwrite_partitions(emitted.withColumn("batch", F.lit(batch_id).cast("long")), closed, ["batch"])
         record_seen(fresh, batch_id, seen)
         fresh.unpersist()
@@ -177,4 +181,4 @@ def start_daily_city_aqi(stream: DataFrame, folder: str, checkpoint: str, close_
 
 def daily_city_aqi_view(spark: SparkSession, folder: str) -> DataFrame:
     """Every (country, city, day) seen so far, closed or not, from the stored increments."""
-    return _daily_totals(spark.read.parquet(f"{folder}/increments"))
+    return _daily_totals(read_stored(spark, f"{folder}/increments", _INCREMENTS))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -37,9 +36,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def bucket_of(*cols: str, buckets: int) -> F.Column:
-    """Stable hash bucket of a key, used to rewrite only the touched part of a table."""
-    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A stored table, empty if nothing was written yet or a first write left no rows."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:

@@ -51,7 +51,7 @@ def test_clean_readings_restart(spark, landing, scratch_dir):
     stream_readings.start_clean_readings(_stream(spark, folder, readings.schema), sink, ckpt).awaitTermination()
     deliver(1)
     stream_readings.start_clean_readings(_stream(spark, folder, readings.schema), sink, ckpt).awaitTermination()
-    out = stream_readings.clean_readings_view(spark, sink)
+    out = stream_readings.clean_readings_view(spark, sink, readings.schema)
     assert out.count() == readings.select("reading_id").distinct().count()
     assert out.select("reading_id").distinct().count() == out.count()
     assert out.where(F.isnan("aqi_value")).count() == 0
@@ -113,16 +113,50 @@ def test_reading_files_once(spark, sf0001, scratch_dir):
     assert stream_files.quarantined_lines(spark, out).count() == reading_files.rejected_lines(lines).count()
 
 
-def test_incremental_store_replay(spark, sf0001, scratch_dir):
-    readings = spark.read.parquet(os.path.join(sf0001, "air_readings.parquet"))
-    store = os.path.join(scratch_dir, "store")
-    batches = incremental.monthly_batches(readings)
-    assert len(batches) > 1
-    for batch_id, batch in batches:
-        assert incremental.apply_batch(spark, store, batch_id, batch)
-    # Replaying any batch changes nothing.
-    assert not incremental.apply_batch(spark, store, batches[0][0], batches[0][1])
+def _same_features(spark, store, readings):
     got = incremental.stored_city_features(spark, store).toPandas().set_index(KEYS).sort_index()
     want = city_features(readings).toPandas().set_index(KEYS).sort_index()
-    assert list(got.index) == list(want.index)
     pd.testing.assert_frame_equal(got, want, check_exact=False, rtol=1e-12)
+
+
+def test_city_store_follows_a_feed_that_grows_within_a_month(spark, sf0001, scratch_dir):
+    readings = spark.read.parquet(os.path.join(sf0001, "air_readings.parquet"))
+    store = os.path.join(scratch_dir, "store")
+    for day in (12, 20, 31):
+        # The feed as it was on that day of March, then whole, then unchanged.
+        seen = readings.where(F.col("ingested_at") < F.lit(f"2026-03-{day}").cast("timestamp"))
+        incremental.apply_new_arrivals(spark, store, seen)
+        _same_features(spark, store, seen)
+    for _ in range(2):
+        incremental.apply_new_arrivals(spark, store, readings)
+        _same_features(spark, store, readings)
+
+
+def test_city_store_takes_late_and_repeated_batches(spark, sf0001, scratch_dir):
+    readings = spark.read.parquet(os.path.join(sf0001, "air_readings.parquet"))
+    store = os.path.join(scratch_dir, "store")
+    # The first batch has null keys only, so it stores nothing.
+    incremental.apply_batch(spark, store, 0, readings.withColumn("city", F.lit(None).cast("string")))
+    for batch in (5, 4, 5, 3, 4):
+        incremental.apply_batch(spark, store, batch, readings.where(F.col("reading_id") % 3 == batch - 3))
+    _same_features(spark, store, readings)
+
+
+def test_files_load_once_and_bad_first_deliveries_do_no_harm(spark, scratch_dir):
+    # Made-up uploads: the first has a header that isn't one.
+    names = "Country,City,AQI Value,AQI Category,CO AQI Value,CO AQI Category,Ozone AQI Value,Ozone AQI Category"
+    names += ",NO2 AQI Value,NO2 AQI Category,PM2.5 AQI Value,PM2.5 AQI Category"
+    row = ' NA ,ab"c,d",57,Good, 1 ,Good,2.5,Good,NA,,3,"NA"'
+    rows = [("bad.csv", 1, "x,y"), ("bad.csv", 2, "1,2"), ("a.csv", 1, names), ("a.csv", 2, row), ("a.csv", 3, "short,line")]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
+    folder = os.path.join(scratch_dir, "files")
+    stream_files.load_new_files(lines.where("file_name = 'bad.csv'"), folder)
+    assert stream_files.loaded_readings(spark, folder).count() == 0
+    for _ in range(2):
+        stream_files.load_new_files(lines, folder)
+        loaded = stream_files.loaded_readings(spark, folder).collect()
+        assert len(loaded) == 1 and stream_files.quarantined_lines(spark, folder).count() == 2
+    assert (loaded[0].country, loaded[0].city, loaded[0].co_aqi_value) == (" NA ", 'ab"c,d"', 1.0)
+    assert loaded[0].no2_aqi_value is None and loaded[0].pm25_aqi_category is None
+    # Every line can be looked at whole, short ones too.
+    assert len(reading_files.classified(lines).collect()) == 3
