@@ -8,7 +8,6 @@ import math
 import os
 
 import pandas as pd
-import pytest
 
 from aerozone.operators import geo
 from aerozone.plans import jobs
@@ -153,19 +152,25 @@ def test_bad_header_and_quotes(spark):
 
 def test_csv_round_trip(spark, scratch_dir):
     # Made-up city rows with a comma and doubled quotes in a name.
-    df = spark.createDataFrame([("B", 'He said "hi", twice', 1.5), ("A", "plain", 2.0)],
+    df = spark.createDataFrame([("B", 'He said "hi", twice', 1.5), ("A ", " plain", 2.0), ("A", " plain", 3.0)],
                                "country string, city string, aqi_value double")
     path = os.path.join(scratch_dir, "out.csv")
     export_csv(df, path)
     parts = [p for p in os.listdir(path) if p.endswith(".csv")]
     assert len(parts) == 1
     back = read_csv_readings(spark, path).collect()
-    assert [r.country for r in back] == ["A", "B"]
-    assert back[1].city == 'He said "hi", twice'
+    assert [(r.country, r.city) for r in back[:2]] == [("A", " plain"), ("A ", " plain")]
+    assert back[2].city == 'He said "hi", twice'
 
 
-@pytest.mark.parametrize("zone", ["Low Risk", "All"])
-def test_files_risk_zones_runs(spark, sf0001, zone):
+def test_city_counts(spark, sf0001):
+    readings = spark.read.parquet(os.path.join(sf0001, "air_readings.parquet"))
+    keyed = readings.select("country", "city").toPandas().dropna()
+    got = {r.country: (r.approx_cities, r.readings) for r in jobs.approx_city_counts(spark, sf0001).collect()}
+    assert got == {c: (g.city.nunique(), len(g)) for c, g in keyed.groupby("country")}
+
+
+def test_files_risk_zones_runs(spark, sf0001):
     out = jobs.files_risk_zones(spark, sf0001)
     assert out.count() > 0
     assert set(r.risk_level for r in out.select("risk_level").distinct().collect()) == {0, 1, 2, 3}
