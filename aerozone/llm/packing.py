@@ -10,6 +10,7 @@ partly empty, however large the corpus is.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -26,6 +27,9 @@ END_ID = 1
 # Distinct words are encoded once per block, so larger blocks encode fewer.
 _BLOCK_BYTES = 1 << 23
 _BLANK = byte_table(b" \n")
+# How the tokenizer parts printable ASCII without apostrophes before it merges symbols.
+_ASCII_PARTS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+_REMEMBERED_PARTS = 200_000
 
 
 def _encoder(tokenizer_path: str):
@@ -33,20 +37,39 @@ def _encoder(tokenizer_path: str):
 
     The tokenizer treats the parts between blanks independently of each other, and a
     corpus repeats most of its words, so each distinct part of a block is encoded once.
+    Plain ASCII goes to the tokenizer's model directly, without its costly normalization.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
     tokenizer.encode_special_tokens = True
-    hasher = SpanHasher()
+    hasher, model = SpanHasher(), tokenizer.model
+    known: dict[str, list[int]] = {}
+
+    def plain(word: str) -> list[int]:
+        ids = []
+        for part in _ASCII_PARTS.findall(word.lower()):
+            if part not in known:
+                known[part] = [token.id for token in model.tokenize(part)]
+            ids += known[part]
+        return ids
+
+    def encode_words(words: list[str]) -> list[list[int]]:
+        if len(known) > _REMEMBERED_PARTS:
+            known.clear()
+        coded = [plain(w) if w.isascii() and w.isprintable() and "'" not in w else None for w in words]
+        rest = [n for n, ids in enumerate(coded) if ids is None]
+        for n, e in zip(rest, tokenizer.encode_batch_fast([words[n] for n in rest], add_special_tokens=False), strict=True):
+            coded[n] = e.ids
+        return coded
 
     def encode(block) -> tuple[np.ndarray, np.ndarray]:
         words = runs(block, ~_BLANK[block.data])
         _, first, which = np.unique(hasher(block, words), return_index=True, return_inverse=True)
         raw = block.data.tobytes()
         spelled = [raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
-        coded = [e.ids for e in tokenizer.encode_batch_fast(spelled, add_special_tokens=False)]
+        coded = encode_words(spelled)
         sizes = np.fromiter(map(len, coded), np.int64, len(coded))
         table = np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum()))
         offsets = np.cumsum(sizes) - sizes
