@@ -27,8 +27,10 @@ END_ID = 1
 # Distinct words are encoded once per block, so larger blocks encode fewer.
 _BLOCK_BYTES = 1 << 23
 _BLANK = byte_table(b" \n")
-# How the tokenizer parts printable ASCII without apostrophes before it merges symbols.
-_ASCII_PARTS = re.compile(r"[a-z]+|[0-9]|[^a-z0-9]+")
+# Printable ASCII without apostrophes and Latin-1 letters, and how the tokenizer parts them
+# before it merges symbols.
+_PLAIN = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
+_PLAIN_PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 _REMEMBERED_PARTS = 200_000
 
 
@@ -37,7 +39,7 @@ def _encoder(tokenizer_path: str):
 
     The tokenizer treats the parts between blanks independently of each other, and a
     corpus repeats most of its words, so each distinct part of a block is encoded once.
-    Plain ASCII goes to the tokenizer's model directly, without its costly normalization.
+    Plain words go to the tokenizer's model directly, without its costly normalization.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
@@ -46,19 +48,22 @@ def _encoder(tokenizer_path: str):
     tokenizer.encode_special_tokens = True
     hasher, model = SpanHasher(), tokenizer.model
     known: dict[str, list[int]] = {}
+    # The model sees a letter beyond ASCII as one symbol for each of its bytes.
+    letters = [chr(c) for c in range(0xDF, 0x100) if c != 0xF7]
+    as_bytes = str.maketrans({c: tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters})
 
     def plain(word: str) -> list[int]:
         ids = []
-        for part in _ASCII_PARTS.findall(word.lower()):
+        for part in _PLAIN_PARTS.findall(word.lower()):
             if part not in known:
-                known[part] = [token.id for token in model.tokenize(part)]
+                known[part] = [token.id for token in model.tokenize(part.translate(as_bytes))]
             ids += known[part]
         return ids
 
     def encode_words(words: list[str]) -> list[list[int]]:
         if len(known) > _REMEMBERED_PARTS:
             known.clear()
-        coded = [plain(w) if w.isascii() and w.isprintable() and "'" not in w else None for w in words]
+        coded = [plain(w) if _PLAIN.fullmatch(w) else None for w in words]
         rest = [n for n, ids in enumerate(coded) if ids is None]
         for n, e in zip(rest, tokenizer.encode_batch_fast([words[n] for n in rest], add_special_tokens=False), strict=True):
             coded[n] = e.ids
