@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerozone.llm.frames import stored
@@ -30,9 +30,8 @@ PARTS = BANDS * ROWS
 # Points are drawn until about this many have fallen to each part.
 _POINTS = 8.0
 _STEP = np.uint64(0x9FB21C651E98DF25)
-# Texts that share a band are first compared with one of them, then each with the closest
-# text of another class, and then with all likely texts of other classes.
-_TURNS = ("leader", "closest", "all")
+# Large teams of texts are compared in blocks of about this many shingles a side.
+_BLOCK_SHINGLES = 1_000_000
 # Signatures are held against each other in blocks of this many texts.
 _BLOCK_TEXTS = 2048
 # A pair at similarity 0.8 agrees in 64 of 80 parts, give or take 3.6; five times that less.
@@ -160,17 +159,75 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([batch.column("id").slice(block.first, len(sets)), sets], names=["id", "elements"])
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
-    """The pairs ``(a, b)`` whose multisets are similar enough, compared exactly."""
-    side = lambda name: sets.select(F.col("id").alias(name), F.col("elements").alias(f"of_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(shared >= min_similarity * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
-
-
-def _agreeing(closest: bool, table: pa.Table) -> pa.Table:
+def _teams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of one team and block at a time, from batches sorted by them."""
+    held, last = [], None
+    for batch in batches:
+        keys = np.stack([batch.column(name).to_numpy() for name in ("team", "query_block", "text_block")])
+        cuts = (np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1).tolist()
+        for low, high in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
+            if low == high:
+                continue
+            if held and keys[:, low].tolist() != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(low, high - low))
+            last = keys[:, low].tolist()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _first_links(min_similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each queried text its most similar text of the team, if that is similar enough."""
+    for team in _teams(batches):
+        node, asks = team.column("node").to_numpy(), team.column("asks").to_numpy()
+        sets = team.column("elements").combine_chunks()
+        size = pc.list_value_length(sets).to_numpy()
+        values, ends = sets.flatten().to_numpy(), np.cumsum(size)
+        owner = np.repeat(np.arange(len(size)), size)
+        of_texts = np.flatnonzero(~asks[owner])
+        of_texts = of_texts[np.argsort(values[of_texts], kind="stable")]
+        held, owner = values[of_texts], owner[of_texts]
+        links = []
+        for query in np.flatnonzero(asks).tolist():
+            wanted = np.sort(values[ends[query] - size[query] : ends[query]])
+            low, high = np.searchsorted(held, wanted), np.searchsorted(held, wanted, side="right")
+            n = high - low
+            at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+            shared = np.bincount(owner[at], minlength=len(size))
+            alike = shared / (size + size[query] - shared)
+            # The bound is checked without a division, which could round a pair at it away.
+            near = (shared > 0) & (shared >= min_similarity * (size + size[query] - shared))
+            if near.any():
+                links.append((node[query], node[np.argmax(alike * near)]))
+        if links:
+            pair = np.sort(np.array(links, np.int64), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
+
+
+def _linked(queries: DataFrame, texts: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
+    """Links ``(a, b)`` of queries to texts of their team, compared exactly; both sides are
+    rows of ``team``, ``node`` and ``size``.
+
+    The texts of a team are known to be in one class, so one link says all. Both sides of a
+    large team are cut into blocks, and each pair of blocks is a task's work.
+    """
+    count = lambda rows, name: rows.groupBy("team").agg(F.ceil(F.sum("size") / _BLOCK_SHINGLES).cast("int").alias(name))
+    sized = count(queries, "query_blocks").join(count(texts, "text_blocks"), "team")
+    one = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    key = ["team", "query_block", "text_block"]
+    asked = queries.join(sized, "team").withColumn("query_block", one("query_blocks")).withColumn("text_block", each("text_blocks"))
+    held = texts.join(sized, "team").withColumn("query_block", each("query_blocks")).withColumn("text_block", one("text_blocks"))
+    both = asked.select(*key, "node", F.lit(True).alias("asks")).union(held.select(*key, "node", F.lit(False)))
+    rows = both.join(sets.withColumnRenamed("id", "node"), "node").select(*key, "node", "asks", "elements")
+    dealt = rows.repartition(*key).sortWithinPartitions(*key)
+    return dealt.mapInArrow(lambda batches: _first_links(min_similarity, batches), "a long, b long")
+
+
+def _agreeing(table: pa.Table) -> pa.Table:
     """Pairs of a queried text and another one of its block, in different classes, whose
-    signatures agree in enough parts; for ``closest``, the best one for each query only."""
+    signatures agree in enough parts."""
     group = np.asarray(table.column("bucket")) * 31 + np.asarray(table.column("block"))
     order = np.argsort(group, kind="stable")
     cuts = [0, *(np.flatnonzero(np.diff(group[order])) + 1).tolist(), len(order)]
@@ -183,33 +240,33 @@ def _agreeing(closest: bool, table: pa.Table) -> pa.Table:
         others = own[~asks[own]]
         for query in own[asks[own]].tolist():
             agree = (parts[others] == parts[query]).sum(axis=1) * (root[others] != root[query])
-            alike = np.flatnonzero(agree >= _LEAST_AGREEING)
-            if closest and len(alike):
-                alike = alike[[np.argmax(agree[alike])]]
-            found = node[others[alike]]
+            found = node[others[agree >= _LEAST_AGREEING]]
             pairs.append(np.stack([np.minimum(found, node[query]), np.maximum(found, node[query])], axis=1))
     found = np.unique(np.concatenate(pairs), axis=0)
     return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
 
-def _still_apart(placed: DataFrame, split: DataFrame, parts: DataFrame, closest: bool) -> DataFrame:
+def _still_apart(placed: DataFrame, parts: DataFrame) -> DataFrame:
     """Likely pairs between different classes of a bucket.
 
     The texts outside a bucket's most common class are the queries, and go to each block of
     the bucket's texts; a pair is a row only if the signatures agree.
     """
     slots = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    split = _split_buckets(placed, F.count("*").alias("n"))
     sized = split.select("bucket", "main", F.ceil(F.col("n") / _BLOCK_TEXTS).cast("int").alias("blocks"))
     rows = placed.join(sized, "bucket").join(parts, "node")
     texts = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("asks", F.lit(False))
     queries = rows.where("root <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("asks", F.lit(True))
     both = texts.unionByName(queries).select("bucket", "block", "node", "root", "asks", "parts")
     slot = F.pmod(F.xxhash64("bucket", "block"), F.lit(slots)).alias("slot")
-    return both.groupBy(slot).applyInArrow(lambda table: _agreeing(closest, table), "a long, b long").distinct()
+    return both.groupBy(slot).applyInArrow(_agreeing, "a long, b long").distinct()
 
 
-def _ordered(a: str, b: str) -> list:
-    return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+def _split_buckets(placed: DataFrame, *more: Column) -> DataFrame:
+    """The buckets whose texts are in several classes, with the most common class."""
+    roots = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("main"), *more)
+    return roots.where("low < high").drop("low", "high")
 
 
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -223,8 +280,8 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
 
     Texts that are equal word by word are represented by one of them throughout. A band
     shared by very many texts costs a few comparisons for each of them: all are compared with
-    one member at a time, and then only the texts still outside the band's most common class
-    are held against the others, by their signatures first. Ids are whole numbers.
+    one member, then the texts outside the band's most common class with that class, and
+    last those with each other, by their signatures first. Ids are whole numbers.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
@@ -244,29 +301,37 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     known = members.join(crowds, "bucket").groupBy("node").agg(F.sum("n").alias("known"))
     members = stored(members.join(known, "node"), "known_members")
 
-    links, classes = None, members.select("node", F.col("node").alias("root")).distinct()
-    for turn in _TURNS:
-        placed = members.join(classes, "node")
-        split = placed.groupBy("bucket").agg(
-            F.min("root").alias("low"),
-            F.max("root").alias("high"),
-            F.count("*").alias("n"),
-            F.mode("root", True).alias("main"),
-            F.min_by(F.struct("node", "size", "root"), F.struct(-F.col("known"), "node")).alias("leader"),
-        )
-        split = split.where("low < high")
-        if turn == "leader":
-            leaders = split.select("bucket", "leader.*").toDF("bucket", "other", "other_size", "other_root")
-            alike = F.least("size", "other_size") >= min_similarity * F.greatest("size", "other_size")
-            met = placed.join(leaders, "bucket").where(alike & (F.col("root") != F.col("other_root")))
-            pairs = met.select(*_ordered("node", "other")).distinct()
-        else:
-            pairs = _still_apart(placed.select("bucket", "node", "root"), split, own.select("node", "parts").dropDuplicates(["node"]), turn == "closest")
-        found = stored(_similar(pairs, sets, min_similarity), f"links_{turn}")
-        links = found if links is None else links.union(found)
-        roots = connected_components(links)
-        classes = members.select("node").distinct().join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-        classes = stored(classes, f"classes_{turn}")
+    sizes = own.select("node", "size").dropDuplicates(["node"])
+
+    def classes_by(links: DataFrame, name: str) -> DataFrame:
+        found = members.select("node").distinct().join(connected_components(links), "node", "left")
+        return stored(found.select("node", F.coalesce("root", "node").alias("root")), name)
+
+    def stars(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        centres = pairs.select("team").distinct().join(sizes.withColumnRenamed("node", "team"), "team")
+        return pairs.join(sizes, "node"), centres.select("team", F.col("team").alias("node"), "size")
+
+    # First each text is compared with the leader of its bands.
+    leader = F.min_by(F.struct("node", "size"), F.struct(-F.col("known"), "node"))
+    leaders = members.groupBy("bucket").agg(leader.alias("leader")).select("bucket", F.col("leader.node").alias("team"), F.col("leader.size").alias("other"))
+    alike = F.least("size", "other") >= min_similarity * F.greatest("size", "other")
+    met = members.join(leaders, "bucket").where(alike & (F.col("node") != F.col("team"))).select("team", "node").distinct()
+    links = stored(_linked(*stars(met), sets, min_similarity), "links_to_leaders")
+    classes = classes_by(links, "classes_of_leaders")
+
+    # Then the texts outside a band's most common class are held against that whole class.
+    placed = members.select("bucket", "node", "size").join(classes, "node")
+    outside = stored(placed.join(_split_buckets(placed), "bucket").where("root <> main"), "outside_main_class")
+    queries = outside.select(F.col("main").alias("team"), "node", "size").distinct()
+    texts = classes.join(sizes, "node").select(F.col("root").alias("team"), "node", "size")
+    links = links.union(stored(_linked(queries, texts, sets, min_similarity), "links_to_classes"))
+    classes = classes_by(links, "classes_of_classes")
+
+    # What is left are pairs of texts that were both outside.
+    apart = _still_apart(outside.select("bucket", "node").join(classes, "node"), own.select("node", "parts").dropDuplicates(["node"]))
+    pairs = stored(apart.toDF("team", "node"), "likely_pairs")
+    links = links.union(stored(_linked(*stars(pairs), sets, min_similarity), "links_of_others"))
+    classes = classes_by(links, "classes")
 
     by_text_key = nodes.join(classes, "node", "left").select("key", "check", F.coalesce("root", "node").alias("class_id"))
     return signed.join(by_text_key, ["key", "check"]).select(F.col("id").alias(id_col), "class_id")
