@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerozone.llm.frames import stored
@@ -32,10 +32,6 @@ _POINTS = 8.0
 _STEP = np.uint64(0x9FB21C651E98DF25)
 # Large teams of texts are compared in blocks of about this many shingles a side.
 _BLOCK_SHINGLES = 1_000_000
-# Signatures are held against each other in blocks of this many texts.
-_BLOCK_TEXTS = 2048
-# A pair at similarity 0.8 agrees in 64 of 80 parts, give or take 3.6; five times that less.
-_LEAST_AGREEING = 46
 
 _WORD = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
@@ -129,7 +125,6 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             texts = len(block.starts)
             earliest = signatures(shingles, text, count, texts)
             bands = _bands(earliest).view(np.int64)
-            parts = mix(earliest.view(np.uint64)).astype(np.uint32)
             offsets = pa.array(np.arange(texts + 1, dtype=np.int32) * BANDS)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -138,9 +133,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(keys[1].view(np.int64)),
                     pa.array(np.bincount(text, count, minlength=texts).astype(np.int64)),
                     pa.ListArray.from_arrays(offsets, pa.array(bands.ravel())),
-                    pa.array([row.tobytes() for row in parts], pa.binary()),
                 ],
-                names=["id", "key", "check", "size", "bands", "parts"],
+                names=["id", "key", "check", "size", "bands"],
             )
 
 
@@ -178,9 +172,9 @@ def _teams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _first_links(min_similarity: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each queried text its most similar text of the team, if that is similar enough."""
+    """For each queried text a similar enough text of each other class in the team."""
     for team in _teams(batches):
-        node, asks = team.column("node").to_numpy(), team.column("asks").to_numpy()
+        node, root, asks = (team.column(name).to_numpy() for name in ("node", "root", "asks"))
         sets = team.column("elements").combine_chunks()
         size = pc.list_value_length(sets).to_numpy()
         values, ends = sets.flatten().to_numpy(), np.cumsum(size)
@@ -195,11 +189,10 @@ def _first_links(min_similarity: float, batches: Iterator[pa.RecordBatch]) -> It
             n = high - low
             at = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
             shared = np.bincount(owner[at], minlength=len(size))
-            alike = shared / (size + size[query] - shared)
-            # The bound is checked without a division, which could round a pair at it away.
             near = (shared > 0) & (shared >= min_similarity * (size + size[query] - shared))
-            if near.any():
-                links.append((node[query], node[np.argmax(alike * near)]))
+            found = np.flatnonzero(near & (root != root[query]))
+            _, first = np.unique(root[found], return_index=True)
+            links += [(node[query], other) for other in node[found[first]]]
         if links:
             pair = np.sort(np.array(links, np.int64), axis=1)
             yield pa.RecordBatch.from_arrays([pa.array(pair[:, 0]), pa.array(pair[:, 1])], names=["a", "b"])
@@ -207,10 +200,10 @@ def _first_links(min_similarity: float, batches: Iterator[pa.RecordBatch]) -> It
 
 def _linked(queries: DataFrame, texts: DataFrame, sets: DataFrame, min_similarity: float) -> DataFrame:
     """Links ``(a, b)`` of queries to texts of their team, compared exactly; both sides are
-    rows of ``team``, ``node`` and ``size``.
+    rows of ``team``, ``node``, ``size`` and ``root``, the class known so far.
 
-    The texts of a team are known to be in one class, so one link says all. Both sides of a
-    large team are cut into blocks, and each pair of blocks is a task's work.
+    One link between a query and a class says all. Both sides of a large team are cut into
+    blocks, and each pair of blocks is one piece of work.
     """
     count = lambda rows, name: rows.groupBy("team").agg(F.ceil(F.sum("size") / _BLOCK_SHINGLES).cast("int").alias(name))
     sized = count(queries, "query_blocks").join(count(texts, "text_blocks"), "team")
@@ -219,56 +212,12 @@ def _linked(queries: DataFrame, texts: DataFrame, sets: DataFrame, min_similarit
     key = ["team", "query_block", "text_block"]
     asked = queries.join(sized, "team").withColumn("query_block", one("query_blocks")).withColumn("text_block", each("text_blocks"))
     held = texts.join(sized, "team").withColumn("query_block", each("query_blocks")).withColumn("text_block", one("text_blocks"))
-    both = asked.select(*key, "node", F.lit(True).alias("asks")).union(held.select(*key, "node", F.lit(False)))
-    rows = both.join(sets.withColumnRenamed("id", "node"), "node").select(*key, "node", "asks", "elements")
+    both = asked.select(*key, "node", "root", F.lit(True).alias("asks")).union(held.select(*key, "node", "root", F.lit(False)))
+    rows = both.join(sets.withColumnRenamed("id", "node"), "node").select(*key, "node", "root", "asks", "elements")
     dealt = rows.repartition(*key).sortWithinPartitions(*key)
     return dealt.mapInArrow(lambda batches: _first_links(min_similarity, batches), "a long, b long")
 
 
-def _agreeing(table: pa.Table) -> pa.Table:
-    """Pairs of a queried text and another one of its block, in different classes, whose
-    signatures agree in enough parts."""
-    group = np.asarray(table.column("bucket")) * 31 + np.asarray(table.column("block"))
-    order = np.argsort(group, kind="stable")
-    cuts = [0, *(np.flatnonzero(np.diff(group[order])) + 1).tolist(), len(order)]
-    node, root = table.column("node").to_numpy(), table.column("root").to_numpy()
-    asks = table.column("asks").to_numpy()
-    parts = np.frombuffer(b"".join(table.column("parts").to_pylist()), np.uint32).reshape(-1, PARTS)
-    pairs = [np.empty((0, 2), np.int64)]
-    for low, high in zip(cuts[:-1], cuts[1:], strict=True):
-        own = order[low:high]
-        others = own[~asks[own]]
-        for query in own[asks[own]].tolist():
-            agree = (parts[others] == parts[query]).sum(axis=1) * (root[others] != root[query])
-            found = node[others[agree >= _LEAST_AGREEING]]
-            pairs.append(np.stack([np.minimum(found, node[query]), np.maximum(found, node[query])], axis=1))
-    found = np.unique(np.concatenate(pairs), axis=0)
-    return pa.table({"a": found[:, 0], "b": found[:, 1]})
-
-
-def _still_apart(placed: DataFrame, parts: DataFrame) -> DataFrame:
-    """Likely pairs between different classes of a bucket.
-
-    The texts outside a bucket's most common class are the queries, and go to each block of
-    the bucket's texts; a pair is a row only if the signatures agree.
-    """
-    slots = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
-    split = _split_buckets(placed, F.count("*").alias("n"))
-    sized = split.select("bucket", "main", F.ceil(F.col("n") / _BLOCK_TEXTS).cast("int").alias("blocks"))
-    rows = placed.join(sized, "bucket").join(parts, "node")
-    texts = rows.withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int")).withColumn("asks", F.lit(False))
-    queries = rows.where("root <> main").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumn("asks", F.lit(True))
-    both = texts.unionByName(queries).select("bucket", "block", "node", "root", "asks", "parts")
-    slot = F.pmod(F.xxhash64("bucket", "block"), F.lit(slots)).alias("slot")
-    return both.groupBy(slot).applyInArrow(_agreeing, "a long, b long").distinct()
-
-
-def _split_buckets(placed: DataFrame, *more: Column) -> DataFrame:
-    """The buckets whose texts are in several classes, with the most common class."""
-    roots = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("main"), *more)
-    return roots.where("low < high").drop("low", "high")
-
-
 def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id`` (named as in ``docs``) and ``class_id`` of every row.
 
@@ -281,12 +230,12 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     Texts that are equal word by word are represented by one of them throughout. A band
     shared by very many texts costs a few comparisons for each of them: all are compared with
     one member, then the texts outside the band's most common class with that class, and
-    last those with each other, by their signatures first. Ids are whole numbers.
+    last those with each other. Ids are whole numbers.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     filled = texts.withColumn("text", F.coalesce("text", F.lit("")))
-    signed = stored(filled.mapInArrow(_sign, f"id {kind}, key long, check long, size long, bands array<long>, parts binary"), "signatures")
+    signed = stored(filled.mapInArrow(_sign, f"id {kind}, key long, check long, size long, bands array<long>"), "signatures")
     nodes = stored(signed.groupBy("key", "check").agg(F.min("id").alias("node")), "distinct_texts")
 
     own = signed.join(nodes, ["key", "check"]).where("id = node and size > 0")
@@ -296,41 +245,39 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     compared = filled.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
     sets = stored(compared.mapInArrow(_elements, f"id {kind}, elements array<long>").dropDuplicates(["id"]), "shingle_sets")
 
-    # The text that shares most bands with others is likely the origin of its group.
-    crowds = members.groupBy("bucket").agg(F.count("*").alias("n"))
-    known = members.join(crowds, "bucket").groupBy("node").agg(F.sum("n").alias("known"))
-    members = stored(members.join(known, "node"), "known_members")
-
     sizes = own.select("node", "size").dropDuplicates(["node"])
 
     def classes_by(links: DataFrame, name: str) -> DataFrame:
         found = members.select("node").distinct().join(connected_components(links), "node", "left")
         return stored(found.select("node", F.coalesce("root", "node").alias("root")), name)
 
-    def stars(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        centres = pairs.select("team").distinct().join(sizes.withColumnRenamed("node", "team"), "team")
-        return pairs.join(sizes, "node"), centres.select("team", F.col("team").alias("node"), "size")
-
-    # First each text is compared with the leader of its bands.
-    leader = F.min_by(F.struct("node", "size"), F.struct(-F.col("known"), "node"))
-    leaders = members.groupBy("bucket").agg(leader.alias("leader")).select("bucket", F.col("leader.node").alias("team"), F.col("leader.size").alias("other"))
+    # First each text is compared with the leader of its bands: the text that shares most
+    # bands with others, which is likely the origin of its group.
+    crowds = members.groupBy("bucket").agg(F.count("*").alias("n"))
+    known = members.join(crowds, "bucket").groupBy("node").agg(F.sum("n").alias("known"))
+    leader = F.min_by(F.struct("node", "size"), F.struct(-F.col("known"), "node")).alias("leader")
+    leaders = members.join(known, "node").groupBy("bucket").agg(leader).select("bucket", F.col("leader.node").alias("team"), F.col("leader.size").alias("other"))
     alike = F.least("size", "other") >= min_similarity * F.greatest("size", "other")
-    met = members.join(leaders, "bucket").where(alike & (F.col("node") != F.col("team"))).select("team", "node").distinct()
-    links = stored(_linked(*stars(met), sets, min_similarity), "links_to_leaders")
+    met = members.join(leaders, "bucket").where(alike & (F.col("node") != F.col("team")))
+    met = stored(met.select("team", "node", "size", F.col("node").alias("root"), "other").distinct(), "followers")
+    centres = met.select("team", F.col("team").alias("node"), F.col("other").alias("size"), F.col("team").alias("root")).distinct()
+    links = stored(_linked(met.drop("other"), centres, sets, min_similarity), "links_to_leaders")
     classes = classes_by(links, "classes_of_leaders")
 
     # Then the texts outside a band's most common class are held against that whole class.
-    placed = members.select("bucket", "node", "size").join(classes, "node")
-    outside = stored(placed.join(_split_buckets(placed), "bucket").where("root <> main"), "outside_main_class")
-    queries = outside.select(F.col("main").alias("team"), "node", "size").distinct()
-    texts = classes.join(sizes, "node").select(F.col("root").alias("team"), "node", "size")
-    links = links.union(stored(_linked(queries, texts, sets, min_similarity), "links_to_classes"))
+    placed = members.join(classes, "node")
+    split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.mode("root", True).alias("team"))
+    outside = placed.join(split.where("low < high"), "bucket").where("root <> team")
+    outside = stored(outside.select("team", "node", "size", "root").distinct(), "outside_main_class")
+    texts = classes.join(sizes, "node").select(F.col("root").alias("team"), "node", "size", "root")
+    links = links.union(stored(_linked(outside, texts, sets, min_similarity), "links_to_classes"))
     classes = classes_by(links, "classes_of_classes")
 
-    # What is left are pairs of texts that were both outside.
-    apart = _still_apart(outside.select("bucket", "node").join(classes, "node"), own.select("node", "parts").dropDuplicates(["node"]))
-    pairs = stored(apart.toDF("team", "node"), "likely_pairs")
-    links = links.union(stored(_linked(*stars(pairs), sets, min_similarity), "links_of_others"))
+    # What is left are pairs of texts that were both outside the same class.
+    others = outside.drop("root").join(classes, "node").select("team", "node", "size", "root")
+    several = others.groupBy("team").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    others = others.join(several.select("team"), "team")
+    links = links.union(stored(_linked(others, others, sets, min_similarity), "links_of_others"))
     classes = classes_by(links, "classes")
 
     by_text_key = nodes.join(classes, "node", "left").select("key", "check", F.coalesce("root", "node").alias("class_id"))
