@@ -27,7 +27,7 @@ from aerozone.operators import cities as city_ops
 from aerozone.operators import dbscan as dbscan_ops
 from aerozone.operators import geo, kmeans, silhouette
 from aerozone.operators import zones as zone_ops
-from aerozone.plans import incremental, models, pipelines
+from aerozone.plans import incremental, models, monthly, pipelines
 from aerozone.session import run_folder
 from aerozone.operators.scaling import scaler_stats
 from aerozone.sources import dimensions, reading_files
@@ -102,6 +102,16 @@ def kmeans_zones(spark: SparkSession, data_dir: str, k: int = DEFAULT_K) -> Data
     return zoned.select(*KEYS, "kmeans_cluster", "risk_level", "risk_label")
 
 
+def monthly_city_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone of every city in every month, fitted on that month's readings alone."""
+    return monthly.monthly_city_zones(read_readings(spark, data_dir))
+
+
+def zone_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities that changed their zone from one month to the next."""
+    return monthly.zone_transitions(monthly_city_zones(spark, data_dir))
+
+
 def kmeans_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's centre, scaled and unscaled."""
     _, _, zoned = _zoned(spark, data_dir)
