@@ -9,6 +9,7 @@ import pytest
 
 from aerozone.columns import FEATURES, KEYS, Z_FEATURES
 from aerozone.operators import dbscan, silhouette, zones
+from aerozone.operators.components import connected_components
 from aerozone.operators.pca import fit_pca
 from aerozone.plans import jobs, models
 from tests import brute
@@ -97,7 +98,7 @@ def test_dbscan_on_cities_matches_bruteforce(spark, sf001):
 
 def test_connected_components_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(0, 40)] + [(100, 101), (101, 102)], "a long, b long")
-    roots = {r.node: r.root for r in dbscan.connected_components(edges).collect()}
+    roots = {r.node: r.root for r in connected_components(edges).collect()}
     assert all(roots[i] == 0 for i in range(41))
     assert roots[102] == 100
 
