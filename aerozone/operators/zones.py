@@ -246,12 +246,13 @@ def country_zone_mix(zoned: DataFrame) -> DataFrame:
 
 
 def apply_zone_model(feats: DataFrame, stats: DataFrame, centres: DataFrame,
-                     labels: dict[int, str] = BATCH_LABELS) -> DataFrame:
+                     labels: dict[int, str] = BATCH_LABELS, keep: Sequence[str] = KEYS) -> DataFrame:
     """Zones from a stored model: scale with its statistics, take the nearest centre.
 
     ``stats`` has rows shaped like the scaler statistics table and ``centres`` one row
     per (risk_level, feature) with ``scaled_centroid``; both are model-sized. Each city
-    gets the level of its nearest centre (lower level on a tie) and that distance.
+    gets the level of its nearest centre (lower level on a tie) and that distance, beside
+    its ``keep`` columns.
     """
     scaler = ScalerModel.from_table(stats)
     rows = centres.select("risk_level", "feature", "scaled_centroid").collect()
@@ -261,11 +262,11 @@ def apply_zone_model(feats: DataFrame, stats: DataFrame, centres: DataFrame,
     for r in rows:
         grid[levels.index(r["risk_level"]), position[r["feature"]]] = r["scaled_centroid"]
     fit = kmeans.KMeansFit(len(levels), grid, np.ones(len(levels)), np.array(levels, float), 0.0, 0, True)
-    scaled = scaler.transform(feats, keep=KEYS)
+    scaled = scaler.transform(feats, keep=keep)
     out = kmeans.assign(scaled, scaler.z_columns(), fit, cluster_col="_c", level_col=None, with_distance=True)
     level_of = F.element_at(F.array(*[F.lit(v) for v in levels]), F.col("_c") + 1)
     return (
         out.withColumn("risk_level", level_of)
         .withColumn("risk_label", zone_label("risk_level", labels))
-        .select(*KEYS, "risk_level", "risk_label", "distance")
+        .select(*keep, "risk_level", "risk_label", "distance")
     )

@@ -25,9 +25,9 @@ from aerozone.columns import (
 )
 from aerozone.operators import cities as city_ops
 from aerozone.operators import dbscan as dbscan_ops
-from aerozone.operators import geo, kmeans, silhouette
+from aerozone.operators import geo, kmeans, silhouette, spellings
 from aerozone.operators import zones as zone_ops
-from aerozone.plans import incremental, models, monthly, pipelines
+from aerozone.plans import incremental, models, monthly, pipelines, zone_model
 from aerozone.session import run_folder
 from aerozone.operators.scaling import scaler_stats
 from aerozone.sources import dimensions, reading_files
@@ -41,6 +41,7 @@ from aerozone.sources.readings import (
 from aerozone.streaming import reading_files as stream_files
 from aerozone.streaming import readings as stream_readings
 from aerozone.streaming import sources as stream_sources
+from aerozone.streaming import zone_alerts
 
 
 # ---------------------------------------------------------------- city tables
@@ -82,6 +83,11 @@ def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return city_ops.resent_readings(read_readings(spark, data_dir))
 
 
+def city_spelling_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical spelling of every spelling of a city."""
+    return spellings.city_spelling_map(read_readings(spark, data_dir))
+
+
 def approx_city_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cities and readings per country."""
     return city_ops.city_counts(read_readings(spark, data_dir))
@@ -126,18 +132,24 @@ def kmeans_best_of_starts(spark: SparkSession, data_dir: str, k: int = DEFAULT_K
     return out.select(*KEYS, "kmeans_cluster", "risk_level", F.lit(fit.inertia).alias("inertia"))
 
 
+def save_zone_model(spark: SparkSession, data_dir: str, model_dir: str) -> None:
+    """Fit the K = 4 zones on the readings and save scaler, centres and city zones."""
+    table, _, zoned = _zoned(spark, data_dir)
+    zone_model.save(table, zoned, model_dir)
+    table.release()
+
+
 def assign_zones_from_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Zones from a fitted scaler and centres, without refitting on these cities.
+    """Zones from a saved scaler and centres, without refitting on these cities.
 
-    The model is fitted on ``model_dir`` (default: the same tables) and applied to the
-    cities of ``data_dir``.
+    ``model_dir`` holds a model saved by ``save_zone_model`` or ``batch_risk_zones``. Without
+    it, a model is first fitted on the same readings and saved in a new folder.
     """
-    model_dir = model_dir or data_dir
-    trained_on = zone_ops.prepare_cities(read_readings(spark, model_dir))
-    fit = zone_ops.fit_zones(trained_on)
-    stats = trained_on.scaler.as_table(spark)
-    centres = zone_ops.kmeans_centroids(zone_ops.zoned_cities(trained_on, fit))
-    return zone_ops.apply_zone_model(city_ops.city_features(read_readings(spark, data_dir)), stats, centres)
+    if model_dir is None:
+        model_dir = run_folder(spark, "zone-model")
+        save_zone_model(spark, data_dir, model_dir)
+    model = zone_model.load(spark, model_dir)
+    return zone_ops.apply_zone_model(city_ops.city_features(read_readings(spark, data_dir)), model.scaler, model.centres)
 
 
 # ---------------------------------------------------------------- zone reports
@@ -529,6 +541,21 @@ def stream_reading_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return stream_files.loaded_readings(spark, folder)
 
 
+def stream_zone_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       model_dir: str | None = None) -> DataFrame:
+    """Readings that fall in a worse zone than their city's own, by the model saved in
+    ``model_dir`` (default: one fitted on the readings so far, saved on the first run)."""
+    folder, ckpt = _stream_run(spark, "zone-alerts", output_dir)
+    if model_dir is None:
+        model_dir = f"{folder}/model"
+        if not zone_model.exists(spark, model_dir):
+            save_zone_model(spark, data_dir, model_dir)
+    model = zone_model.load(spark, model_dir)
+    alerts = f"{folder}/alerts"
+    zone_alerts.start_zone_alerts(_readings_stream(spark, data_dir), model, alerts, ckpt).awaitTermination()
+    return zone_alerts.stored_alerts(spark, alerts)
+
+
 def upsert_city_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring a stored city feature table up to date with the feed; return its final state."""
     store = output_dir or run_folder(spark, "city-store")

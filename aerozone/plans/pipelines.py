@@ -26,7 +26,7 @@ from aerozone.columns import (
 from aerozone.operators import cities as city_ops
 from aerozone.operators import geo, silhouette
 from aerozone.operators import zones as zone_ops
-from aerozone.plans import models
+from aerozone.plans import models, zone_model
 from aerozone.sources.export import export_csv, write_report
 
 
@@ -48,7 +48,7 @@ def run_batch(spark: SparkSession, readings: DataFrame, names: DataFrame, centro
     """Readings in; enriched city table (K-Means zones and DBSCAN labels) and reports out.
 
     The sweep over K = 2..10 is reported with its best K, but zoning uses ``k``; the
-    sweep's model for ``k`` is reused rather than fitted again.
+    sweep's model for ``k`` is reused rather than fitted again, and saved under ``model``.
     """
     profile_raw = city_ops.readings_profile(readings)
     table = zone_ops.prepare_cities(readings)
@@ -95,6 +95,7 @@ def run_batch(spark: SparkSession, readings: DataFrame, names: DataFrame, centro
     )
     write_report(enriched, f"{folder}/cities")
     written = _write_all(reports, folder)
+    zone_model.save(table, zoned, f"{folder}/model")
     export_csv(spark.read.parquet(f"{folder}/cities"), f"{folder}/air_quality_clustered.csv")
     table.release()
     return RunOutput(spark.read.parquet(f"{folder}/cities"), folder, written)
