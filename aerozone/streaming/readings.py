@@ -82,7 +82,7 @@ def start_clean_readings(stream: DataFrame, sink: str, checkpoint: str,
 
 def clean_readings_view(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """The readings landed so far, in the columns of the feed (``schema``)."""
-    return read_stored(spark, sink, schema)
+    return read_stored(spark, sink, schema).select(*schema.names)
 
 
 # ---------------------------------------------------------------- city means

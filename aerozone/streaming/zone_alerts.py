@@ -16,6 +16,7 @@ from aerozone.streaming.sources import overwrite_partitions, read_stored
 
 _READING = ["reading_id", "observed_at", "ingested_at"]
 _ALERTS = "reading_id long, country string, city string, observed_at timestamp, reading_level int, city_level int"
+_COLUMNS = ["reading_id", *KEYS, "observed_at", "reading_level", "city_level"]
 
 
 def alerts(readings: DataFrame, model: ZoneModel) -> DataFrame:
@@ -54,4 +55,4 @@ def start_zone_alerts(stream: DataFrame, model: ZoneModel, sink: str, checkpoint
 
 
 def stored_alerts(spark: SparkSession, sink: str) -> DataFrame:
-    return read_stored(spark, sink, _ALERTS)
+    return read_stored(spark, sink, _ALERTS).select(*_COLUMNS)

@@ -44,6 +44,7 @@ def test_zone_alerts_survive_a_restart(spark, sf0001, model_dir, scratch_dir):
     feed = parquet_stream(spark, landing, readings.schema)
     zone_alerts.start_zone_alerts(feed, model, sink, ckpt).awaitTermination()
     found = zone_alerts.stored_alerts(spark, sink).toPandas()
+    assert list(found) == ["reading_id", "country", "city", "observed_at", "reading_level", "city_level"]
     assert len(found) and found.reading_id.is_unique
     assert (found.reading_level > found.city_level).all()
 
