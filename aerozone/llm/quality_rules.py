@@ -23,7 +23,8 @@ WINDOW_WORDS = 8
 MAX_REPEAT_PERCENT = 30
 # A document also counts against its host beyond these shares.
 MAX_SYMBOLS_PER_WORD = 0.1
-MAX_DUPLICATE_LINES = 10
+# Short lines repeat by chance, the more so the longer a text is, but hold few of its characters.
+MAX_DUPLICATE_LINE_CHARS = 0.3
 MEAN_WORD_CHARS = (2.0, 16.0)
 # A host is rejected when over this share of its documents is expected to fail. On a host
 # below the lower share, a document that fails a rule beyond the base ones stays.
@@ -31,6 +32,8 @@ MAX_HOST_FAILURES = 0.5
 TRUSTED_HOST_FAILURES = 0.02
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+# Needed to judge a document, but not part of the result.
+_DUP_LINE_CHARS = "_dup_line_chars"
 _SPACE = byte_table(b" \t\n\v\f\r")
 _SYMBOL = byte_table(b"#*$%&|<>")
 
@@ -49,7 +52,8 @@ def _measure(block: TextBlock, hasher: SpanHasher) -> list[np.ndarray]:
     texts = len(block.starts)
     in_word = ~_SPACE[block.data]
     words = runs(block, in_word)
-    chars = block.per_text(in_word & ((block.data & 0xC0) != 0x80))
+    chars = np.zeros(len(block.data) + 1, np.int64)
+    np.cumsum(in_word & ((block.data & 0xC0) != 0x80), out=chars[1:])
     symbols = block.per_text(_SYMBOL[block.data])
 
     filled = np.zeros(len(block.data) + 1, np.int64)
@@ -59,7 +63,9 @@ def _measure(block: TextBlock, hasher: SpanHasher) -> list[np.ndarray]:
     lines = Spans(lines.starts[worded], lines.ends[worded], lines.text[worded])
     line_keys = by_text(hasher(block, lines), lines.text)
     _, first = np.unique(line_keys, return_index=True)
-    duplicate_lines = np.bincount(lines.text, minlength=texts) - np.bincount(lines.text[first], minlength=texts)
+    again = np.ones(len(line_keys), bool)
+    again[first] = False
+    line_chars = (chars[lines.ends] - chars[lines.starts])[again]
 
     windows, at = ngrams(hasher(block, words), words.text, WINDOW_WORDS)
     at = at[_repeats(by_text(windows, words.text[at]))]
@@ -69,10 +75,11 @@ def _measure(block: TextBlock, hasher: SpanHasher) -> list[np.ndarray]:
     repeated = np.cumsum(depth[:-1]) > 0
     return [
         np.bincount(words.text, minlength=texts),
-        chars,
+        chars[block.ends] - chars[block.starts],
         symbols,
-        duplicate_lines,
+        np.bincount(lines.text[again], minlength=texts),
         np.bincount(words.text[repeated], minlength=texts),
+        np.bincount(lines.text[again], line_chars, minlength=texts),
     ]
 
 
@@ -83,18 +90,19 @@ def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         if not found:
             continue
         columns = [pa.array(np.concatenate(x).astype(np.int64)) for x in zip(*found, strict=True)]
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*batch.schema.names[:-1], *MEASURES])
+        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns], names=[*batch.schema.names[:-1], *MEASURES, _DUP_LINE_CHARS])
 
 
 def measure_documents(docs: DataFrame, keep: Sequence[str] = ("doc_id", "source"), text_col: str = "text") -> DataFrame:
-    """The columns ``keep`` and the five measures of every whole text, one row per input row.
+    """The columns ``keep`` and the measures of every whole text, one row per input row.
 
     Words are runs of anything but ASCII white space. ``n_dup_lines`` counts lines with a
-    word that equal an earlier line; ``n_repeat_words`` counts words in windows of eight
-    words that the text holds twice or more. A null text is empty and measures zero.
+    word that equal an earlier line, ``_dup_line_chars`` the characters of their words;
+    ``n_repeat_words`` counts words in windows of eight words that the text holds twice or
+    more. A null text is empty and measures zero.
     """
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
-    measures = ", ".join(f"{name} long" for name in MEASURES)
+    measures = ", ".join(f"{name} long" for name in (*MEASURES, _DUP_LINE_CHARS))
     return rows.mapInArrow(_measure_batches, schema_of(rows.schema.fields[:-1], measures))
 
 
@@ -109,7 +117,7 @@ def rule_failed() -> Column:
     return (
         base_failed()
         | (F.col("n_symbols") > MAX_SYMBOLS_PER_WORD * F.col("n_words"))
-        | (F.col("n_dup_lines") > MAX_DUPLICATE_LINES)
+        | (F.col(_DUP_LINE_CHARS) > MAX_DUPLICATE_LINE_CHARS * F.col("word_chars"))
         | ~length.between(*MEAN_WORD_CHARS)
     )
 
@@ -150,7 +158,7 @@ def _with_verdicts(measures: DataFrame, hosts: DataFrame, host_col: str) -> Data
         measures.join(verdicts, F.col(host_col).eqNullSafe(F.col("_host")), "left")
         .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & by_host)
-        .drop("_host")
+        .drop("_host", _DUP_LINE_CHARS)
     )
 
 
