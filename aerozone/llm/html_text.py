@@ -4,8 +4,9 @@ Running text has many characters between two tags; menus, link lists and teasers
 few. The standard library's parser turns a page into a stream of events, and from these
 into lines, one for each block of the page. The lines' text-to-tag ratios are smoothed
 with a Gaussian, so that a short paragraph between long ones counts as text, and lines
-above the threshold form the content regions. The element that holds the regions is the
-article, and all of its lines are kept, short ones too.
+above the threshold form the content regions. The article or main element that holds most
+of them is the article, and all of its lines are kept, short ones too. A page without such
+an element is an article as a whole.
 """
 
 from __future__ import annotations
@@ -39,8 +40,6 @@ _MARKED = re.compile(
 )
 _ARTICLE = ("article", "main")
 _SMOOTHING = 2.0
-# An inner element is the article if it holds this share of the text in content regions.
-_HOLDS = 0.8
 
 
 class _Lines(HTMLParser):
@@ -130,15 +129,7 @@ def main_text(html: str) -> str:
         if r >= threshold:
             for element in around:
                 held[element] = held.get(element, 0) + len(text)
-    chosen, total = 0, held[0]
-    marked = [e for e in held if parser.names[e] in _ARTICLE]
-    if marked:
-        chosen = max(marked, key=lambda e: (held[e], e))
-    else:
-        for element in sorted(held):
-            # Elements are numbered from the outside in.
-            if held[element] >= _HOLDS * total and parser.names[element] in ("body", "div", "section", "td", "html"):
-                chosen = element
+    chosen = max((e for e in held if parser.names[e] in _ARTICLE), key=lambda e: (held[e], -e), default=0)
     return "\n\n".join(text for text, _, around in lines if chosen in around)
 
 
