@@ -26,16 +26,20 @@ from aerozone.llm.frames import schema_of
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never part of an article.
 _DROPPED = frozenset(
-    "script style noscript template head title nav footer aside form button select textarea iframe object svg canvas audio video dialog menu".split()
+    "script style noscript template head title nav footer aside button select textarea iframe object svg canvas audio video dialog menu".split()
 )
 # Elements that run on in the same line.
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split()
 )
-# Words in an element's class, id or role that mark it as no part of an article.
+# Elements and words in an element's class, id or role that mark it as no part of an article,
+# unless the article lies in it. "has-sidebar" speaks of what is beside the element, and page
+# builders call any box "...-widget".
+_WRAPPERS = ("form",)
 _MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|comments?|disqus|replies|sidebar|menu|nav|navbar|navigation"
-    r"|breadcrumbs?|share|sharing|social|related|newsletter|subscribe|signup|popup|modal|footer|masthead|pagination|widget|complementary|contentinfo)(?=$|[\s_-])",
+    r"(?:(?:^|\s)widget|(?:^|[\s_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwith[_-])"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|comments?|disqus|replies|sidebar|menu|nav|navbar|navigation"
+    r"|breadcrumbs?|share|sharing|social|related|newsletter|subscribe|signup|popup|modal|footer|masthead|pagination|complementary|contentinfo))(?=$|[\s_-])",
     re.I,
 )
 _ARTICLE = ("article", "main")
@@ -49,6 +53,7 @@ class _Lines(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.names = [""]
+        self.marked: set[int] = set()
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]
         self._text: list[str] = []
         self._tags = 0
@@ -74,11 +79,16 @@ class _Lines(HTMLParser):
             if tag in ("p", "li", "td", "tr", "dt", "dd", "option") and self._open[-1][0] == tag:
                 self._open.pop()
         dropped = self._open[-1][2] or tag in _DROPPED or (tag == "header" and not self._inside_article())
+        marked = False
         if not dropped and tag not in ("html", "body", *_ARTICLE):
-            dropped = any(value and name in ("class", "id", "role") and _MARKED.search(value) for name, value in attrs)
+            marked = tag in _WRAPPERS or any(value and name in ("class", "id", "role") and _MARKED.search(value) for name, value in attrs)
+            # Only a block can hold the article.
+            dropped = marked and tag in _INLINE
         if tag in _INLINE and not dropped:
             return
         self.names.append(tag)
+        if marked:
+            self.marked.add(len(self.names) - 1)
         self._open.append((tag, len(self.names) - 1, dropped))
 
     def _inside_article(self) -> bool:
@@ -112,15 +122,8 @@ def _smooth(values: Sequence[float], sigma: float = _SMOOTHING) -> list[float]:
     return out
 
 
-def main_text(html: str) -> str:
-    """The article of a page: its blocks in order, joined by two line feeds; else empty."""
-    parser = _Lines()
-    parser.feed(html)
-    parser.close()
-    parser._break()
-    lines = parser.lines
-    if not lines:
-        return ""
+def _running_text(lines: Sequence[tuple[str, int, tuple[int, ...]]]) -> dict[int, int]:
+    """How many characters in content regions each element holds."""
     ratio = _smooth([len(text) / max(1, tags) for text, tags, _ in lines])
     mean = sum(ratio) / len(ratio)
     threshold = mean - math.sqrt(sum((r - mean) ** 2 for r in ratio) / len(ratio))
@@ -129,6 +132,36 @@ def main_text(html: str) -> str:
         if r >= threshold:
             for element in around:
                 held[element] = held.get(element, 0) + len(text)
+    return held
+
+
+def _marked_around_article(parser: _Lines) -> set[int]:
+    """The marked elements that hold the article, so that they can't be dropped."""
+    held = _running_text(parser.lines)
+    articles = {}
+    for _, _, around in parser.lines:
+        for depth, element in enumerate(around):
+            if parser.names[element] in _ARTICLE:
+                articles[element] = parser.marked.intersection(around[:depth])
+    if articles:
+        # Comments can be article elements too, but lie in more marked elements.
+        return articles[min(articles, key=lambda e: (len(articles[e]), -held.get(e, 0)))]
+    return {e for e in parser.marked if 2 * held.get(e, 0) > held[0]}
+
+
+def main_text(html: str) -> str:
+    """The article of a page: its blocks in order, joined by two line feeds; else empty."""
+    parser = _Lines()
+    parser.feed(html)
+    parser.close()
+    parser._break()
+    if not parser.lines:
+        return ""
+    dropped = parser.marked and parser.marked - _marked_around_article(parser)
+    lines = [line for line in parser.lines if dropped.isdisjoint(line[2])]
+    if not lines:
+        return ""
+    held = _running_text(lines)
     chosen = max((e for e in held if parser.names[e] in _ARTICLE), key=lambda e: (held[e], -e), default=0)
     return "\n\n".join(text for text, _, around in lines if chosen in around)
 
