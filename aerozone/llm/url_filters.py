@@ -32,7 +32,11 @@ PATTERN_RULES = (
     ("block", r"[/.-]xxx[/.-]", "xxx"),
     ("block", r"[/.-]torrents?[/.-]", ""),
     ("block", r"//(?:[^/]*\.)?payday-loans?\.", "payday"),
+    ("block", r"//(?:[^/?#]*[.-])?free-bets[.-]", "free bets"),
+    ("block", r"//(?:[^/?#]*[.-])?betting[.-]", "betting"),
     ("block", r"//ads?\d*\.", ""),
+    ("block", r"//(?:[^/?#]*[.-])?ads-track[.-]", "ads track"),
+    ("block", r"//(?:[^/?#]*[.-])?ad-tracker[.-]", "ad tracker"),
     ("block", r"/wp-login\.php", "wp login php"),
 )
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
