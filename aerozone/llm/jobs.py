@@ -1,10 +1,12 @@
-"""Jobs over the tables of a data folder: ``documents``, ``pages`` and ``benchmark``.
+"""Jobs over the tables of a data folder: ``documents``, ``pages``, ``benchmark`` and
+``embeddings``.
 
 Each takes a Spark session and the folder, and returns its result for the whole table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,16 +14,20 @@ from pyspark.sql import functions as F
 
 from aerozone.llm import (
     decontamination,
+    fill_in_middle,
     html_text,
     near_duplicates,
     packing,
     quality_rules,
     secret_scan,
     sentence_dedup,
+    shard_placement,
     substring_dedup,
     url_filters,
+    vector_codes,
     warc_archive,
 )
+from aerozone.llm.frames import stored
 from aerozone.session import run_folder
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -103,3 +109,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and keep it or not, by its own and its source's failures."""
     return quality_rules.judge_documents(_table(spark, data_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents out to 40 shards of even numbers, equal texts side by side."""
+    text = F.coalesce("text", F.lit(""))
+    size = (F.octet_length(text) + 16).cast("long").alias("size")
+    placed = shard_placement.shard_equal_texts(_table(spark, data_dir, "documents"), keep=("doc_id", size, F.crc32(text).alias("text_crc32")))
+    grown = F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", grown)
+
+
+def move_middles_behind(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle texts of all documents, with proof that each can be restored."""
+    pieces = fill_in_middle.cut_for_middle(_table(spark, data_dir, "documents"))
+    return fill_in_middle.check_restoration(pieces).withColumnRenamed("id", "doc_id")
+
+
+def compress_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short codes of all embeddings, with their errors and the sum of errors per label."""
+    coded, books = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"), keep=("label",))
+    coded = stored(coded, "vector_codes")
+    labels = stored(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")), "label_errors")
+    entries = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    joined = coded.join(labels, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(entries).alias("codebooks_sha256"))
