@@ -35,13 +35,15 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return the stored copy.
+    """Write ``df`` to the shared checkpoint folder and return what was written.
 
     Used where a plan would otherwise grow with every iteration, and where a value
-    computed by a non-deterministic expression must be read more than once.
+    computed by a non-deterministic expression must be read more than once. The rows are
+    computed once, survive lost executors, and have a size that the planner knows.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "step")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

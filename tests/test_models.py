@@ -85,6 +85,35 @@ def test_dbscan_matches_bruteforce_with_tiny_chunks(spark):
     assert [counts[n] for n in names] == list((d2 <= 0.81).sum(axis=1))
 
 
+@pytest.mark.parametrize("crowd_rows", [5, 40])
+def test_dbscan_with_crowded_cells_matches_bruteforce(spark, crowd_rows):
+    rng = np.random.default_rng(11)
+    # Two dense spots a little more than eps apart, a bridge that touches one, and stray cities.
+    spots = [c + rng.normal(0, s, size=(n, 3)) for c, s, n in (([0, 0, 0], 0.12, 1500), ([1.6, 0, 0], 0.1, 900), ([6, 6, 6], 0.5, 300))]
+    pts = np.concatenate([*spots, np.linspace([2, 0, 0], [5, 0, 0], 12), rng.uniform(-3, 8, size=(60, 3)), np.zeros((50, 3))])
+    df, z = _points(spark, [list(p) for p in pts])
+    found = dbscan.dbscan(df, z, eps=0.9, min_samples=5, chunk_rows=300, crowd_rows=crowd_rows).collect()
+    out = {r.city: r for r in found}
+    assert len(found) == len(pts)
+    names = sorted(out)
+    order = [int(n[1:]) for n in names]
+    want_labels, want_core = brute.dbscan(pts[order], 0.9, 5)
+    assert [out[n].dbscan_cluster for n in names] == list(want_labels)
+    assert [out[n].is_core for n in names] == list(want_core)
+    noise = [n for n in names if out[n].dbscan_cluster == -1]
+    near = lambda n: int((((pts - pts[int(n[1:])]) ** 2).sum(1) <= 0.81).sum())
+    assert [out[n].neighbours for n in noise] == [near(n) for n in noise]
+
+
+def test_crowded_cells_that_only_inner_cities_link(spark):
+    # Rings of outermost cities hide the two cities that are within eps of each other.
+    ring = [[x, y] for x in (0.0, 0.7) for y in (0.0, 0.7)] * 5
+    left, right = ring + [[0.69, 0.35]] * 5, [[x + 1.45, y] for x, y in ring] + [[1.46, 0.35]] * 5
+    df, z = _points(spark, left + right)
+    for eps, clusters in ((1.0, {0}), (0.7499, {0, 1})):
+        assert {r.dbscan_cluster for r in dbscan.dbscan(df, z, eps=eps, min_samples=3, crowd_rows=3).collect()} == clusters
+
+
 def test_dbscan_on_cities_matches_bruteforce(spark, sf001):
     table = zones.prepare_cities(jobs.read_readings(spark, sf001))
     labels = models.dbscan_labels(table).toPandas()
