@@ -46,13 +46,14 @@ def incomplete_cities(readings: DataFrame) -> DataFrame:
     )
 
 
-def add_features(means: DataFrame) -> DataFrame:
-    """Drop incomplete cities and append pollution spread and PM2.5 dominance."""
+def add_features(means: DataFrame, *more: str) -> DataFrame:
+    """Drop incomplete cities and append pollution spread and PM2.5 dominance; columns named
+    in ``more`` stay in front."""
     return (
         means.dropna(subset=MEASURES)
         .withColumn("pollution_spread", pollution_spread())
         .withColumn("pm25_dominance", pm25_dominance())
-        .select(*KEYS, *FEATURES)
+        .select(*more, *KEYS, *FEATURES)
     )
 
 

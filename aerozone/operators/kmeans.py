@@ -169,9 +169,11 @@ def kmeanspp_starts(points: DataFrame, z_cols: Sequence[str], k: int,
     return {s: np.array(c, dtype=float) for s, c in chosen.items()}
 
 
-def _pass_fn(z_cols: Sequence[str], models: list[tuple[int, np.ndarray, np.ndarray | None]]):
+def _pass_fn(z_cols: Sequence[str], models: list[tuple[int, np.ndarray, np.ndarray | None]],
+             groups: list[Hashable] | None = None):
     """Per partition: for every model, cluster sizes, feature sums, value sums, squared
-    distances and moved cities under the current centres."""
+    distances and moved cities under the current centres. With ``groups`` a model only sees
+    the cities of its group."""
     d = len(z_cols)
 
     def fn(batches):
@@ -182,9 +184,12 @@ def _pass_fn(z_cols: Sequence[str], models: list[tuple[int, np.ndarray, np.ndarr
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = pdf[list(z_cols)].to_numpy(dtype=float)
-            v = pdf["_v"].to_numpy(dtype=float)
+            every = pdf[list(z_cols)].to_numpy(dtype=float), pdf["_v"].to_numpy(dtype=float)
             for m, cur, prev in models:
+                x, v = every
+                if groups is not None:
+                    own = (pdf["_group"] == groups[m]).to_numpy()
+                    x, v = x[own], v[own]
                 k = cur.shape[0]
                 d2 = _squared_distances(x, cur)
                 label = d2.argmin(axis=1)
@@ -213,9 +218,13 @@ def _pass_fn(z_cols: Sequence[str], models: list[tuple[int, np.ndarray, np.ndarr
 
 
 def lloyd(points: DataFrame, z_cols: Sequence[str], starts: dict[Hashable, np.ndarray],
-          value_col: str = "aqi_value", max_passes: int = KMEANS_MAX_PASSES) -> dict[Hashable, KMeansFit]:
+          value_col: str = "aqi_value", max_passes: int = KMEANS_MAX_PASSES,
+          group_col: str | None = None) -> dict[Hashable, KMeansFit]:
     """Run Lloyd's algorithm from each start until no city moves (or ``max_passes``).
 
+    With ``group_col``, the keys of ``starts`` are its values, and each model is fitted to the
+    cities of its group.
+
     ``points`` should be persisted by the caller; it is scanned once per pass. Each
     partition assigns its cities for every active model at once (the centres travel
     with the task) and emits one partial row per (model, cluster); Spark adds the
@@ -223,7 +232,8 @@ def lloyd(points: DataFrame, z_cols: Sequence[str], starts: dict[Hashable, np.nd
     nearest centre (lower index on a tie); an empty cluster keeps its centre.
     """
     d = len(z_cols)
-    staged = points.select(*z_cols, F.col(value_col).cast("double").alias("_v"))
+    grouped = [] if group_col is None else [F.col(group_col).alias("_group")]
+    staged = points.select(*z_cols, F.col(value_col).cast("double").alias("_v"), *grouped)
     schema = "m int, c int, n long, d2 double, moved long, v double, " + ", ".join(f"_s{j} double" for j in range(d))
     state = {
         key: {"cur": np.asarray(c, dtype=float), "prev": None, "passes": 0} for key, c in starts.items()
@@ -233,7 +243,7 @@ def lloyd(points: DataFrame, z_cols: Sequence[str], starts: dict[Hashable, np.nd
         active = [key for key in state if key not in fits]
         models = [(m, state[key]["cur"], state[key]["prev"]) for m, key in enumerate(active)]
         rows = (
-            staged.mapInPandas(_pass_fn(z_cols, models), schema)
+            staged.mapInPandas(_pass_fn(z_cols, models, None if group_col is None else active), schema)
             .groupBy("m", "c")
             .agg(*[F.sum(c).alias(c) for c in ["n", "d2", "moved", "v"] + [f"_s{j}" for j in range(d)]])
             .collect()
@@ -293,6 +303,29 @@ def fit_fixed(points: DataFrame, z_cols: Sequence[str], ks: Sequence[int],
     return lloyd(points, z_cols, starts, value_col, max_passes)
 
 
+def fit_groups(points: DataFrame, z_cols: Sequence[str], k: int, group_col: str, sizes: dict[int, int],
+               value_col: str = "aqi_value", max_passes: int = KMEANS_MAX_PASSES) -> dict[int, KMeansFit]:
+    """:func:`fit_fixed` for each group of cities by itself, all groups in the same passes.
+
+    ``sizes`` has the number of cities of every group, at least ``k`` each; a whole number
+    names a group.
+    """
+    order = [group_col, value_col, *KEYS]
+    ranked = with_ordinal(points.select(*order, *z_cols), order, "_rank")
+    names = sorted(sizes)
+    firsts = [sum(sizes[g] for g in names[:i]) for i in range(len(names))]
+    rows = [(g, first, sizes[g] // k, sizes[g] % k) for g, first in zip(names, firsts, strict=True)]
+    # One row per group of cities.
+    facts = points.sparkSession.createDataFrame(rows, f"{group_col} int, _first long, _q long, _rem long")
+    placed = ranked.join(F.broadcast(facts), group_col).withColumn("_r", F.col("_rank") - F.col("_first"))
+    part = F.expr("cast(if(_r < _rem * (_q + 1), _r div (_q + 1), _rem + (_r - _rem * (_q + 1)) div _q) as int)")
+    means = placed.groupBy(group_col, part.alias("_part")).agg(*[F.avg(c).alias(c) for c in z_cols]).collect()
+    starts = {g: np.zeros((k, len(z_cols))) for g in names}
+    for row in means:
+        starts[row[group_col]][row["_part"]] = [row[c] for c in z_cols]
+    return lloyd(points, z_cols, starts, value_col, max_passes, group_col)
+
+
 def fit_best_of_starts(points: DataFrame, z_cols: Sequence[str], k: int,
                        seed: int = KMEANS_SEED, starts: int = KMEANS_STARTS,
                        value_col: str = "aqi_value", n: int | None = None,

@@ -25,7 +25,7 @@ from aerozone.columns import (
 )
 from aerozone.operators import cities as city_ops
 from aerozone.operators import dbscan as dbscan_ops
-from aerozone.operators import geo, kmeans, silhouette, spellings
+from aerozone.operators import geo, kmeans, silhouette, similar, spellings
 from aerozone.operators import zones as zone_ops
 from aerozone.plans import incremental, models, monthly, pipelines, zone_model
 from aerozone.session import run_folder
@@ -339,6 +339,11 @@ def dbscan_vs_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.withColumn("share", F.col("cities") / F.sum("cities").over(per_zone))
 
 
+def similar_cities(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The five cities with the most similar pollution pattern for every city."""
+    return similar.similar_cities(_table(spark, data_dir).scaled, Z_FEATURES, n)
+
+
 # ---------------------------------------------------------------- PCA
 
 

@@ -88,16 +88,17 @@ def classified(lines: DataFrame) -> DataFrame:
     ``status`` is ``accepted``, ``blank``, ``field_count``, ``bad_number`` or
     ``bad_header`` (every data line of a file whose header is invalid).
     """
-    head = headers(lines).select("file_name", "names", "header_ok")
+    # Where each column is in the file's lines; a missing column has place -1.
+    places = F.array(*[F.array_position(F.col("names"), F.lit(c)).cast("int") - 1 for c in READING_FILE_COLUMNS])
+    head = headers(lines).select("file_name", F.size("names").alias("_width"), places.alias("_places"), "header_ok")
     data = lines.where(F.col("line_no") > 1).select(
         "file_name", "line_no", "line", _without_cr(F.col("line")).alias("_text")
     )
-    joined = data.join(head, "file_name", "left").withColumn("_fields", split_fields(F.col("_text")))
-    # A line that is too short has no value there, and a column that is missing has place -1.
-    values = {
-        c: F.get(F.col("_fields"), F.array_position(F.col("names"), F.lit(c)).cast("int") - 1)
-        for c in READING_FILE_COLUMNS
-    }
+    # Exploding an array of one makes the fields a column of their own: later filters and
+    # projections read it instead of splitting the line again.
+    joined = data.join(head, "file_name", "left").select("*", F.explode(F.array(split_fields(F.col("_text")))).alias("_fields"))
+    # A line that is too short has no value there.
+    values = {c: F.get(F.col("_fields"), F.get(F.col("_places"), F.lit(i))) for i, c in enumerate(READING_FILE_COLUMNS)}
     bad_number = None
     for m in MEASURES:
         v = values[m]
@@ -106,7 +107,7 @@ def classified(lines: DataFrame) -> DataFrame:
     status = (
         F.when(~F.coalesce(F.col("header_ok"), F.lit(False)), F.lit("bad_header"))
         .when(F.col("_text") == "", F.lit("blank"))
-        .when(F.size("_fields") != F.size("names"), F.lit("field_count"))
+        .when(F.size("_fields") != F.col("_width"), F.lit("field_count"))
         .when(bad_number, F.lit("bad_number"))
         .otherwise(F.lit("accepted"))
     )
