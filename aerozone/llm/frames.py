@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerozone.session import run_folder
@@ -22,6 +23,36 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# A filter of this many bits takes 16 MB, whatever the number of ids.
+_FILTER_BITS = 1 << 27
+
+
+def split_by_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose id may be in ``ids`` (one column), and those whose id is surely not.
+
+    A join on ids would shuffle every row with its text. Here each id sets one bit in a filter
+    of fixed size, which is small enough for every task, so that only the first part needs an
+    exact join afterwards. A null id counts as an id.
+    """
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(_FILTER_BITS)) + 1
+    (name,) = ids.columns
+    marked = ids.select(place(F.col(name)).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("_bucket"))
+    bits = stored(marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits")), "id_filter")
+    at = place(F.col(id_col))
+    told = rows.select(F.struct("*").alias("_row"), F.bitmap_bucket_number(at).alias("_bucket"), F.bitmap_bit_position(at).cast("int").alias("_bit"))
+    byte = F.expr("cast(conv(hex(substring(_bits, _bit div 8 + 1, 1)), 16, 10) as bigint)")
+    likely = F.coalesce(F.getbit(byte, F.col("_bit") % 8) == 1, F.lit(False))
+    told = told.join(F.broadcast(bits), "_bucket", "left")
+    return told.where(likely).select("_row.*"), told.where(~likely).select("_row.*")
+
+
+def without_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> DataFrame:
+    """The rows whose id is not in ``ids`` (one column); rows without an id stay."""
+    (name,) = ids.columns
+    likely, rest = split_by_ids(rows, ids, id_col)
+    return rest.unionByName(likely.join(ids.select(F.col(name).alias(id_col)), id_col, "left_anti").select(*rows.columns))
+
+
 def schema_of(fields: Iterable[T.StructField], more: str) -> T.StructType:
     """The given fields followed by those of a DDL string."""
     return T.StructType([*fields, *T.StructType.fromDDL(more).fields])

@@ -4,9 +4,10 @@ Running text has many characters between two tags; menus, link lists and teasers
 few. The standard library's parser turns a page into a stream of events, and from these
 into lines, one for each block of the page. The lines' text-to-tag ratios are smoothed
 with a Gaussian, so that a short paragraph between long ones counts as text, and lines
-above the threshold form the content regions. The article or main element that holds most
-of them is the article, and all of its lines are kept, short ones too. A page without such
-an element is an article as a whole.
+above the threshold form the content regions. If they lie in an article or main element, the
+article is that element and those beside it that have content regions too, with all their
+lines. On other pages it reaches from the first content region to the last one, and what
+lies between them is kept as well.
 """
 
 from __future__ import annotations
@@ -42,7 +43,12 @@ _MARKED = re.compile(
     r"|breadcrumbs?|share|sharing|social|related|newsletter|subscribe|signup|popup|modal|footer|masthead|pagination|complementary|contentinfo))(?=$|[\s_-])",
     re.I,
 )
+# Of these, only links and labels are meant: "share-price" can be running text.
+_LINKS = re.compile(r"(?:^|[\s_-])(?:share|sharing|social)(?=$|[\s_-])", re.I)
+# Characters per tag below which a line is a link or a label.
+_LABEL_RATIO = 10
 _ARTICLE = ("article", "main")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 _SMOOTHING = 2.0
 
 
@@ -54,6 +60,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[str, int, tuple[int, ...]]] = []
         self.names = [""]
         self.marked: set[int] = set()
+        self.links: set[int] = set()
         self._open: list[tuple[str, int, bool]] = [("", 0, False)]
         self._text: list[str] = []
         self._tags = 0
@@ -89,6 +96,9 @@ class _Lines(HTMLParser):
         self.names.append(tag)
         if marked:
             self.marked.add(len(self.names) - 1)
+            words = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
+            if tag not in _WRAPPERS and not _MARKED.search(_LINKS.sub(" ", words)):
+                self.links.add(len(self.names) - 1)
         self._open.append((tag, len(self.names) - 1, dropped))
 
     def _inside_article(self) -> bool:
@@ -122,14 +132,19 @@ def _smooth(values: Sequence[float], sigma: float = _SMOOTHING) -> list[float]:
     return out
 
 
-def _running_text(lines: Sequence[tuple[str, int, tuple[int, ...]]]) -> dict[int, int]:
-    """How many characters in content regions each element holds."""
+def _content_regions(lines: Sequence[tuple[str, int, tuple[int, ...]]]) -> list[bool]:
+    """Which lines have a smoothed text-to-tag ratio of at least its deviation on the page."""
     ratio = _smooth([len(text) / max(1, tags) for text, tags, _ in lines])
     mean = sum(ratio) / len(ratio)
-    threshold = mean - math.sqrt(sum((r - mean) ** 2 for r in ratio) / len(ratio))
+    threshold = math.sqrt(sum((r - mean) ** 2 for r in ratio) / len(ratio))
+    return [r >= threshold for r in ratio]
+
+
+def _running_text(lines: Sequence[tuple[str, int, tuple[int, ...]]]) -> dict[int, int]:
+    """How many characters in content regions each element holds."""
     held: dict[int, int] = {}
-    for (text, _, around), r in zip(lines, ratio, strict=True):
-        if r >= threshold:
+    for (text, _, around), inside in zip(lines, _content_regions(lines), strict=True):
+        if inside:
             for element in around:
                 held[element] = held.get(element, 0) + len(text)
     return held
@@ -157,13 +172,36 @@ def main_text(html: str) -> str:
     parser._break()
     if not parser.lines:
         return ""
-    dropped = parser.marked and parser.marked - _marked_around_article(parser)
+    dropped = parser.marked and parser.marked - _marked_around_article(parser) - _running_links(parser)
     lines = [line for line in parser.lines if dropped.isdisjoint(line[2])]
     if not lines:
         return ""
     held = _running_text(lines)
-    chosen = max((e for e in held if parser.names[e] in _ARTICLE), key=lambda e: (held[e], -e), default=0)
-    return "\n\n".join(text for text, _, around in lines if chosen in around)
+    # The outermost article element around each line, and the element that it lies in.
+    tops = [next(((e, around[n - 1]) for n, e in enumerate(around) if parser.names[e] in _ARTICLE), None) for _, _, around in lines]
+    main = max((top for top in tops if top and held.get(top[0])), key=lambda top: (held[top[0]], -top[0]), default=None)
+    if main:
+        kept = [line for line, top in zip(lines, tops, strict=True) if top and top[1] == main[1] and held.get(top[0])]
+    else:
+        kept = _between_regions(lines, parser.names)
+    return "\n\n".join(text for text, _, _ in kept)
+
+
+def _running_links(parser: _Lines) -> set[int]:
+    """The elements marked as links to share a page that hold running text all the same."""
+    chars, tags = {}, {}
+    for text, n, around in parser.lines:
+        for element in parser.links.intersection(around):
+            chars[element], tags[element] = chars.get(element, 0) + len(text), tags.get(element, 0) + n
+    return {e for e in chars if chars[e] >= _LABEL_RATIO * tags[e]}
+
+
+def _between_regions(lines: Sequence[tuple[str, int, tuple[int, ...]]], names: Sequence[str]) -> Sequence[tuple[str, int, tuple[int, ...]]]:
+    """The lines from the first content region to the last one."""
+    # Smoothing lifts links beside a region, but not headings: they belong to it.
+    linked = [tags > 2 and len(text) < _LABEL_RATIO * tags and not any(names[e] in _HEADINGS for e in around) for text, tags, around in lines]
+    inside = [n for n, region in enumerate(_content_regions(lines)) if region and not linked[n]]
+    return lines[inside[0] : inside[-1] + 1] if inside else lines
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", keep: Sequence[str] = ("page_id", "url")) -> DataFrame:

@@ -72,9 +72,9 @@ def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the tokens of all documents out in training sequences of 2048 tokens."""
-    pieces = packing.cut_into_pieces(_table(spark, data_dir, "documents"), tokenizer_path())
+    pieces = packing.cut_into_pieces(_table(spark, data_dir, "documents"), tokenizer_path(), control_tokens=True)
     # A checksum stands for the ids, so that only the layout is shuffled.
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.pack_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def drop_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and keep it or not, by its own and its source's failures."""
-    return quality_rules.judge_documents(_table(spark, data_dir, "documents"))
+    judged = quality_rules.judge_documents(_table(spark, data_dir, "documents"))
+    return judged.select("doc_id", *quality_rules.MEASURES, "base_failed", "kept", "source", "failure_rate", "verdict")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

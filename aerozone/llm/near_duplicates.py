@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerozone.llm.frames import stored
+from aerozone.llm.frames import split_by_ids, stored
 from aerozone.llm.text_blocks import SpanHasher, TextBlock, blocks, by_text, mix, ngrams, runs
 from aerozone.operators.components import connected_components
 
@@ -242,7 +242,8 @@ def near_duplicate_classes(docs: DataFrame, min_similarity: float = MIN_SIMILARI
     entries = own.select("node", "size", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     members = stored(entries.join(shared.select("bucket"), "bucket").distinct(), "shared_bands")
-    compared = filled.join(members.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+    wanted = stored(members.select(F.col("node").alias("id")).distinct(), "texts_to_compare")
+    compared = split_by_ids(filled, wanted, "id")[0].join(wanted, "id", "left_semi")
     sets = stored(compared.mapInArrow(_elements, f"id {kind}, elements array<long>").dropDuplicates(["id"]), "shingle_sets")
 
     sizes = own.select("node", "size").dropDuplicates(["node"])
@@ -288,5 +289,9 @@ def drop_near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY
     """``docs`` with the smallest id of each class only. Rows without an id stay, and of rows
     that repeat an id and a text one stays."""
     classes = near_duplicate_classes(docs, min_similarity, id_col, text_col)
+    classes = stored(classes, "classes_of_documents")
     others = stored(classes.where(F.col(id_col) != F.col("class_id")).select(id_col).distinct(), "near_duplicates")
-    return docs.join(others, id_col, "left_anti").select(*docs.columns).dropDuplicates([id_col, text_col])
+    repeated = classes.groupBy(id_col).count().where("count > 1").select(id_col)
+    # Only documents that may go meet each other; all others stay where they are.
+    likely, rest = split_by_ids(docs, others.union(repeated), id_col)
+    return rest.union(likely.join(others, id_col, "left_anti").select(*docs.columns).dropDuplicates([id_col, text_col]))

@@ -34,7 +34,7 @@ _PLAIN_PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 _REMEMBERED_PARTS = 200_000
 
 
-def _encoder(tokenizer_path: str):
+def _encoder(tokenizer_path: str, control_tokens: bool):
     """Token ids of all texts of a block, behind each other, and where each text begins.
 
     The tokenizer treats the parts between blanks independently of each other, and a
@@ -45,7 +45,9 @@ def _encoder(tokenizer_path: str):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = not control_tokens
+    # Only the tokenizer itself may see the spelling of a control token.
+    controls = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
     hasher, model = SpanHasher(), tokenizer.model
     known: dict[str, list[int]] = {}
     # The model sees a letter beyond ASCII as one symbol for each of its bytes.
@@ -63,7 +65,7 @@ def _encoder(tokenizer_path: str):
     def encode_words(words: list[str]) -> list[list[int]]:
         if len(known) > _REMEMBERED_PARTS:
             known.clear()
-        coded = [plain(w) if _PLAIN.fullmatch(w) else None for w in words]
+        coded = [plain(w) if _PLAIN.fullmatch(w) and not (control_tokens and controls.search(w)) else None for w in words]
         rest = [n for n, ids in enumerate(coded) if ids is None]
         for n, e in zip(rest, tokenizer.encode_batch_fast([words[n] for n in rest], add_special_tokens=False), strict=True):
             coded[n] = e.ids
@@ -93,9 +95,13 @@ def _encoder(tokenizer_path: str):
     return encode
 
 
-def cut_into_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS, text_col: str = "text", keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_TOKENS, text_col: str = "text", keep: Sequence[str] = ("doc_id",), control_tokens: bool = False) -> DataFrame:
     """The token ids of every document, cut into full windows and a rest.
 
+    A text may spell out a control token such as the one that ends a document. With
+    ``control_tokens`` it gets that token's id, as the tokenizer does by default; without, it is
+    text like any other, so that no document can put control tokens into the training data.
+
     One row per piece: the columns ``keep``, ``start`` (ids of the document before it),
     ``length``, ``doc_tokens`` and ``ids`` (little-endian unsigned 32-bit integers). Every
     document ends with the end id; a null or empty text is that id alone.
@@ -103,7 +109,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_path: str, window: int = WINDOW_T
     rows = docs.select(*keep, F.col(text_col).alias("_text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer_path)
+        encode = _encoder(tokenizer_path, control_tokens)
         for batch in batches:
             for block in blocks(batch.column(batch.num_columns - 1), _BLOCK_BYTES):
                 ids, bounds = encode(block)

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerozone.llm.frames import schema_of
+from aerozone.llm.frames import schema_of, stored
 from aerozone.llm.text_blocks import SpanHasher, Spans, TextBlock, blocks, byte_table, runs
 
 RUN_SENTENCES = 3
@@ -134,7 +134,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     hashed = rows.mapInArrow(_hash_runs, schema_of(rows.schema.fields[:1], "at int, until int, key long, check int"))
     firsts = hashed.groupBy("key", "check").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    return hashed.join(firsts.drop("n"), ["key", "check"]).where(F.struct("id", "at") > F.col("first")).select("id", "at", "until")
+    # Stored, so that the join can split a run that very many documents share.
+    firsts = stored(firsts.drop("n"), "first_runs")
+    return hashed.join(firsts, ["key", "check"]).where(F.struct("id", "at") > F.col("first")).select("id", "at", "until")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -147,14 +149,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     covered = F.flatten(F.collect_set(F.sequence("at", "until")))
     removed = repeated_runs(docs, id_col, text_col).groupBy(F.col("id").alias("_id")).agg(F.array_distinct(covered).alias("_removed"))
     rest = [c for c in docs.columns if c not in (text_col, "n_sentences", "n_removed")]
-    split = docs.join(removed, F.col(id_col) == F.col("_id"), "left").select(
-        *rest, F.col(text_col), "_removed", F.coalesce(sentences(F.col(text_col)), F.array().cast("array<string>")).alias("_parts")
+    # The other columns travel in a struct, where their names cannot clash.
+    whole = docs.select(F.struct(*rest).alias("_rest"), F.col(id_col).alias("_doc"), F.col(text_col).alias("_text"))
+    split = whole.join(removed, F.col("_doc") == F.col("_id"), "left").select(
+        "_rest", "_text", "_removed", F.coalesce(sentences(F.col("_text")), F.array().cast("array<string>")).alias("_parts")
     )
     every = F.when(F.size("_parts") > 0, F.sequence(F.lit(0), F.size("_parts") - 1)).otherwise(F.array().cast("array<int>"))
     split = split.withColumn("_kept", F.array_except(every, F.coalesce("_removed", F.array().cast("array<int>"))))
-    text = F.when(F.col("_removed").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform("_kept", lambda i: F.get("_parts", i)), ""))
+    text = F.when(F.col("_removed").isNull(), F.col("_text")).otherwise(F.array_join(F.transform("_kept", lambda i: F.get("_parts", i)), ""))
     return split.select(
-        *rest,
+        "_rest.*",
         text.alias(text_col),
         F.size("_parts").alias("n_sentences"),
         (F.size("_parts") - F.size("_kept")).alias("n_removed"),

@@ -12,7 +12,7 @@ Only a few numbers for each shard reach the Spark driver.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import accumulate, chain
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,8 @@ PART_OF_SHARD = 2
 # Those who ask to enter a shard are admitted by size of group, then in this many lots.
 _LOTS = 64
 _ROWS_PER_TASK = 1_000_000
+# The keys that get several hubs are at most this many, or two for each shard.
+_MOST_LARGE_KEYS = 10_000
 
 
 def _each(values: Sequence[int], shard: Column | str) -> Column:
@@ -38,15 +40,13 @@ def link_equal(rows: DataFrame, key_col: str, most: int) -> DataFrame:
     """Links ``(row, hub, members)`` between the rows that share a key.
 
     Rows are not linked in pairs but through a common hub. A key of more than ``most`` rows gets
-    several hubs, so no hub gathers an unbounded group; there are at most rows / ``most``
-    such keys.
+    several hubs, so no hub gathers an unbounded group.
     """
-    large = rows.groupBy(key_col).count().where(F.col("count") > most).collect()
-    parts = F.lit(1)
-    if large:
-        known = F.create_map(*chain.from_iterable((F.lit(r[key_col]), F.lit(-(-r["count"] // most))) for r in large))
-        parts = F.coalesce(F.try_element_at(known, F.col(key_col)), parts)
-    hubs = rows.select("row", F.xxhash64(key_col, F.pmod(F.xxhash64("row"), parts)).alias("hub"))
+    parts = F.ceil(F.col("count") / most).cast("int").alias("_parts")
+    # There are at most rows / most such keys.
+    large = rows.groupBy(key_col).count().where(F.col("count") > most).select(key_col, parts)
+    told = rows.select("row", key_col).join(F.broadcast(large), key_col, "left")
+    hubs = told.select("row", F.xxhash64(key_col, F.pmod(F.xxhash64("row"), F.coalesce("_parts", F.lit(1)))).alias("hub"))
     shared = hubs.groupBy("hub").agg(F.count("*").alias("members")).where("members > 1")
     return hubs.join(shared, "hub").select("row", "hub", "members")
 
@@ -136,6 +136,9 @@ def shard_equal_texts(docs: DataFrame, shards: int = SHARDS, text_col: str = "te
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.xxhash64(text).alias("_text_key"), *keep), "rows_to_place")
-    capacity = -(-rows.count() // shards)
-    links = stored(link_equal(rows, "_text_key", max(1, capacity // PART_OF_SHARD)), "links_of_equal_texts")
+    total = rows.count()
+    capacity = -(-total // shards)
+    # In a large corpus half a shard would be too much for one task.
+    most = min(capacity // PART_OF_SHARD, max(total // _MOST_LARGE_KEYS, _ROWS_PER_TASK // 10))
+    links = stored(link_equal(rows, "_text_key", max(1, most)), "links_of_equal_texts")
     return place_rows(rows, propagate_labels(links, capacity, shards), shards).drop("row", "_text_key")

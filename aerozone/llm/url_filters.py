@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerozone.llm.frames import stored
+
 # action, host and path: the rule holds for the host and its subdomains, where the path
 # starts with the rule's. The longest rule that fits decides.
 SITE_RULES = (
@@ -96,7 +98,8 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Dat
     # Each distinct URL is judged once, however many rows have it.
     urls = pages.select(F.col(url_col).alias("_url")).where(F.col("_url").isNotNull()).distinct()
     looked_up = urls.select("_url", F.explode(F.array_append(_tokens(F.col("_url")), F.lit(""))).alias("word"))
-    index = index_rules(rules, looked_up.groupBy("word").agg(F.count("*").alias("n_urls")))
+    # Stored, so that Spark knows how small the index is and brings it to the URLs.
+    index = stored(index_rules(rules, looked_up.groupBy("word").agg(F.count("*").alias("n_urls"))), "rule_index")
     target = F.when(F.col("by_site"), F.concat(host_of(F.col("_url")), path_of(F.col("_url")))).otherwise(
         F.translate("_url", _UPPER, _LOWER)
     )
@@ -104,10 +107,12 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> Dat
     order = F.struct("by_site", F.when(F.col("by_site"), F.length("rule")).otherwise((F.col("action") == "allow").cast("int")))
     best = fits.groupBy("_url").agg(F.min_by(F.struct("action", "rule", "by_site"), F.struct(*_descending(order), "rule")).alias("_best"))
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "pattern", "verdict")]
-    return pages.join(best, F.col(url_col) == F.col("_url"), "left").select(
-        *kept,
-        host_of(F.col(url_col)).alias("host"),
-        path_of(F.col(url_col)).alias("path"),
+    # The other columns travel in a struct, where their names cannot clash.
+    rows = pages.select(F.struct(*kept).alias("_kept"), F.col(url_col).alias("_page_url"))
+    return rows.join(best, F.col("_page_url") == F.col("_url"), "left").select(
+        "_kept.*",
+        host_of(F.col("_page_url")).alias("host"),
+        path_of(F.col("_page_url")).alias("path"),
         F.when(F.col("_best.by_site"), F.col("_best.rule")).alias("rule"),
         F.when(~F.col("_best.by_site"), F.col("_best.rule")).alias("pattern"),
         F.coalesce("_best.action", F.lit("allow")).alias("verdict"),

@@ -226,7 +226,9 @@ def read_records(index: DataFrame, folder: str, payloads: bool = True) -> DataFr
             reader.close()
 
     kinds = {pa.int64(): "long", pa.string(): "string", pa.binary(): "binary"}
-    by_file = index.repartition("bundle").sortWithinPartitions("bundle", "frame", "start")
+    # The index is tiny beside the records it points to, so its size must not set the tasks.
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    by_file = index.repartition(tasks, "bundle").sortWithinPartitions("bundle", "frame", "start")
     return by_file.mapInArrow(read, ", ".join(f"{name} {kinds[kind]}" for name, kind in wanted))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerozone.llm import decontamination, near_duplicates, packing, quality_rules, secret_scan
-from aerozone.llm.frames import stored
+from aerozone.llm.frames import stored, without_ids
 from aerozone.llm.jobs import tokenizer_path
 
 
@@ -28,7 +28,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
     leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(stored(leaks.select("doc_id").distinct(), "leaked_documents"), "doc_id", "left_anti").select(*docs.columns)
+    return without_ids(docs, stored(leaks.select("doc_id").distinct(), "leaked_documents"), "doc_id")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
