@@ -23,18 +23,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-# A filter of this many bits takes 16 MB, whatever the number of ids.
-_FILTER_BITS = 1 << 27
+# An id filter has some 16 bits for each id, but at most this many, which are 16 MB.
+_BITS_PER_ID, _MOST_FILTER_BITS = 16, 1 << 27
 
 
 def split_by_ids(rows: DataFrame, ids: DataFrame, id_col: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose id may be in ``ids`` (one column), and those whose id is surely not.
 
     A join on ids would shuffle every row with its text. Here each id sets one bit in a filter
-    of fixed size, which is small enough for every task, so that only the first part needs an
-    exact join afterwards. A null id counts as an id.
+    of bounded size, which is small enough for every task, so that only the first part needs an
+    exact join afterwards. A null id counts as an id. ``ids`` is read twice.
     """
-    place = lambda column: F.pmod(F.xxhash64(column), F.lit(_FILTER_BITS)) + 1
+    size = min(_MOST_FILTER_BITS, 1 << (ids.count() * _BITS_PER_ID).bit_length())
+    place = lambda column: F.pmod(F.xxhash64(column), F.lit(size)) + 1
     (name,) = ids.columns
     marked = ids.select(place(F.col(name)).alias("at")).groupBy(F.bitmap_bucket_number("at").alias("_bucket"))
     bits = stored(marked.agg(F.bitmap_construct_agg(F.bitmap_bit_position("at")).alias("_bits")), "id_filter")

@@ -293,5 +293,5 @@ def drop_near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY
     others = stored(classes.where(F.col(id_col) != F.col("class_id")).select(id_col).distinct(), "near_duplicates")
     repeated = classes.groupBy(id_col).count().where("count > 1").select(id_col)
     # Only documents that may go meet each other; all others stay where they are.
-    likely, rest = split_by_ids(docs, others.union(repeated), id_col)
+    likely, rest = split_by_ids(docs, stored(others.union(repeated), "ids_to_settle"), id_col)
     return rest.union(likely.join(others, id_col, "left_anti").select(*docs.columns).dropDuplicates([id_col, text_col]))

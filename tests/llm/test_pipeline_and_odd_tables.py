@@ -46,9 +46,10 @@ def test_documents_pass_all_stages(spark, tmp_path, tokenizer):
     assert sorted({p.doc_id for p in pieces}) == [0, 4, *range(8, len(texts))]
     assert len(pieces) == len({p.doc_id for p in pieces})
     (kept,) = [p for p in pieces if p.doc_id == 4]
-    # The tokenizer lower-cases and marks the ends of words.
-    text = tokenizer[1].decode(list(struct.unpack(f"<{kept.length}I", kept.ids))).replace("</w>", "").replace(" ", "")
-    assert "password" in text and "xq7lm2rt9zw4kb" not in text
+    (redacted,) = secret_scan.redact_secrets(spark.createDataFrame([rows[4]], DOCS)).collect()
+    assert "Xq7Lm2Rt9Zw4Kb" not in redacted.text and redacted.text.startswith(secret[:100])
+    ids = [*tokenizer[1].encode(redacted.text, add_special_tokens=False).ids, 1]
+    assert kept.ids == struct.pack(f"<{len(ids)}I", *ids)
 
 
 def test_an_empty_table_passes_all_stages(spark, tmp_path, tokenizer):
