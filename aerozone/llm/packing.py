@@ -24,8 +24,8 @@ from aerozone.llm.text_blocks import SpanHasher, blocks, byte_table, runs
 
 WINDOW_TOKENS = 2048
 END_ID = 1
-# Distinct words are encoded once per block, so larger blocks encode fewer.
-_BLOCK_BYTES = 1 << 22
+# A block's arrays take some 150 times as much memory.
+_BLOCK_BYTES = 1 << 20
 _BLANK = byte_table(b" \n")
 # Printable ASCII without apostrophes and Latin-1 letters, and how the tokenizer parts them
 # before it merges symbols.
