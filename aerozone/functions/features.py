@@ -19,6 +19,11 @@ def nan_to_null(c: Column | str) -> Column:
     return F.nanvl(c.cast("double"), F.lit(None).cast("double"))
 
 
+def utc_day(time: Column | str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def pollution_spread(pollutants: Sequence[str] = POLLUTANTS) -> Column:
     """Sample standard deviation (divisor n - 1) of the pollutant sub-indices of a row."""
     cols = [F.col(p) for p in pollutants]

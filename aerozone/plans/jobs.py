@@ -25,9 +25,9 @@ from aerozone.columns import (
 )
 from aerozone.operators import cities as city_ops
 from aerozone.operators import dbscan as dbscan_ops
-from aerozone.operators import geo, kmeans, silhouette, similar, spellings
+from aerozone.operators import episodes, geo, kmeans, outliers, partial_cities, silhouette, similar, spellings
 from aerozone.operators import zones as zone_ops
-from aerozone.plans import incremental, models, monthly, pipelines, zone_model
+from aerozone.plans import incremental, models, monthly, pipelines, stability, zone_model
 from aerozone.session import run_folder
 from aerozone.operators.scaling import scaler_stats
 from aerozone.sources import dimensions, reading_files
@@ -152,6 +152,15 @@ def assign_zones_from_model(spark: SparkSession, data_dir: str, model_dir: str |
     return zone_ops.apply_zone_model(city_ops.city_features(read_readings(spark, data_dir)), model.scaler, model.centres)
 
 
+def zone_incomplete_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones of the cities that clustering leaves out, by the measures they do have."""
+    readings = read_readings(spark, data_dir)
+    table = zone_ops.prepare_cities(readings)
+    fit = kmeans.fit_fixed(table.scaled, Z_FEATURES, [DEFAULT_K], n=table.n)[DEFAULT_K]
+    table.release()
+    return partial_cities.zone_incomplete_cities(city_ops.city_means(readings), table.scaler, fit)
+
+
 # ---------------------------------------------------------------- zone reports
 
 
@@ -211,10 +220,28 @@ def country_zone_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return zone_ops.country_zone_mix(zoned)
 
 
+# ---------------------------------------------------------------- reading reviews
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str, threshold: float = episodes.EPISODE_AQI) -> DataFrame:
+    """Spells of consecutive days on which a city's mean AQI stayed above a threshold."""
+    return episodes.pollution_episodes(read_readings(spark, data_dir), threshold)
+
+
+def reading_outliers(spark: SparkSession, data_dir: str, threshold: float = outliers.OUTLIER_SCORE) -> DataFrame:
+    """Readings far from their city's median, to be checked for sensor faults."""
+    return outliers.reading_outliers(read_readings(spark, data_dir), threshold)
+
 
 # ---------------------------------------------------------------- model quality
 
 
+def k_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the groups of each K hold when they are fitted on other readings."""
+    return stability.k_stability(read_readings(spark, data_dir), SWEEP_KS)
+
+
+
 def _table(spark: SparkSession, data_dir: str) -> zone_ops.CityTable:
     return zone_ops.prepare_cities(read_readings(spark, data_dir))
 

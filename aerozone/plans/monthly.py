@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerozone.columns import BATCH_LABELS, DEFAULT_K, FEATURES, KEYS, MEASURES, Z_FEATURES, Z_PREFIX
+from aerozone.functions.features import utc_day
 from aerozone.operators import kmeans
 from aerozone.operators.cities import add_features
 from aerozone.operators.zones import zone_label
@@ -20,8 +21,7 @@ _ZONES = "month date, country string, city string, aqi_value double, risk_level
 def _scaled_by_month(readings: DataFrame, k: int) -> tuple[DataFrame, dict[int, int]]:
     """Cities of every month with at least ``k`` of them, scaled by the month's own mean and
     deviation, and how many each month has. Months are counted from the year 0."""
-    # The UTC month, whatever the session's time zone.
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("observed_at") / 86400).cast("int"))
+    day = utc_day("observed_at")
     rows = keyed_measures(readings, (F.year(day) * 12 + F.month(day) - 1).alias("month")).where("month is not null")
     cities = cut_lineage(add_features(rows.groupBy("month", *KEYS).agg(*[F.avg(m).alias(m) for m in MEASURES]), "month"))
     facts = [F.struct(F.avg(f).alias("mean"), F.stddev_pop(f).alias("deviation")).alias(f"_{f}") for f in FEATURES]

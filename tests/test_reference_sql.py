@@ -35,6 +35,8 @@ BATCH_CASES = [
     (jobs.country_name_table, "sources/country_name_table.sql", ["country_name"]),
     (jobs.coords_lookup, "operators/coords_lookup.sql", ["country_name"]),
     (jobs.geocode_coverage, "operators/geocode_coverage.sql", []),
+    (jobs.pollution_episodes, "operators/pollution_episodes.sql", ["country", "city", "first_day"]),
+    (jobs.reading_outliers, "operators/reading_outliers.sql", ["reading_id", "measure"]),
     (jobs.geocode_misses, "operators/geocode_misses.sql", ["country"]),
 ]
 
@@ -44,6 +46,7 @@ ZONE_CASES = [
     (jobs.kmeans_zones, "operators/kmeans_zones.sql", ["country", "city"]),
     (jobs.kmeans_centroids, "operators/kmeans_centroids.sql", ["risk_level", "feature"]),
     (jobs.assign_zones_from_model, "operators/assign_zones_from_model.sql", ["country", "city"]),
+    (jobs.zone_incomplete_cities, "operators/zone_incomplete_cities.sql", ["country", "city"]),
     (jobs.zone_sizes, "operators/zone_sizes.sql", ["risk_level"]),
     (jobs.zone_summary, "operators/zone_summary.sql", ["risk_level"]),
     (jobs.zone_profile, "operators/zone_profile.sql", ["risk_level", "feature"]),
