@@ -14,14 +14,27 @@ from aerozone.llm import decontamination, near_duplicates, packing, quality_rule
 from aerozone.llm.frames import stored, without_ids
 from aerozone.llm.jobs import tokenizer_path
 
+_BATCH_BYTES = "4m"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Let Python workers take texts a few megabytes at a time.
+
+    By default a batch has 10,000 rows, and an executor holds several copies of it for each
+    of its tasks.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules of their source."""
+    _small_batches(spark)
     return quality_rules.keep_good_documents(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
+    _small_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -33,11 +46,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace passwords, keys and tokens in the texts."""
+    _small_batches(spark)
     return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of all documents, laid out in training sequences: one row per piece."""
+    _small_batches(spark)
     return packing.pack_pieces(packing.cut_into_pieces(docs, tokenizer_path()))
 
 
