@@ -3,11 +3,13 @@
 A filter list may hold very many rules, and trying each on every URL would cost rules
 times URLs. A URL that matches a rule holds all words that the rule spells out, so each
 rule is filed under the rarest of its words. A URL's words fetch the few rules filed
-under them, and only those run their regular expressions.
+under them, and only those run their regular expressions. The words of a pattern are
+derived from its regular expression.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,24 +25,25 @@ SITE_RULES = (
     ("block", "example.com", "/de/"),
     ("allow", "org", "/fr/"),
 )
-# Regular expressions on the lower-cased URL, each with words that every match spells out
-# between characters that aren't letters or digits. They decide where no site rule fits.
+# Regular expressions on the lower-cased URL. They decide where no site rule fits.
 PATTERN_RULES = (
-    ("block", r"[/.-]cheap-pills[/.-]", "cheap pills"),
-    ("block", r"[/.-]spam-farm[/.-]", "spam farm"),
-    ("block", r"[/.-]casino[/.-]", "casino"),
-    ("block", r"[/.-]viagra[/.-]", "viagra"),
-    ("block", r"[/.-](?:free-)?porn[/.-]", "porn"),
-    ("block", r"[/.-]xxx[/.-]", "xxx"),
-    ("block", r"[/.-]torrents?[/.-]", ""),
-    ("block", r"//(?:[^/]*\.)?payday-loans?\.", "payday"),
-    ("block", r"//(?:[^/?#]*[.-])?free-bets[.-]", "free bets"),
-    ("block", r"//(?:[^/?#]*[.-])?betting[.-]", "betting"),
-    ("block", r"//ads?\d*\.", ""),
-    ("block", r"//(?:[^/?#]*[.-])?ads-track[.-]", "ads track"),
-    ("block", r"//(?:[^/?#]*[.-])?ad-tracker[.-]", "ad tracker"),
-    ("block", r"/wp-login\.php", "wp login php"),
+    ("block", r"[/.-]cheap-pills[/.-]"),
+    ("block", r"[/.-]spam-farm[/.-]"),
+    ("block", r"[/.-]casino[/.-]"),
+    ("block", r"[/.-]viagra[/.-]"),
+    ("block", r"[/.-](?:free-)?porn[/.-]"),
+    ("block", r"[/.-]xxx[/.-]"),
+    ("block", r"[/.-]torrents?[/.-]"),
+    ("block", r"//(?:[^/]*\.)?payday-loans?\."),
+    ("block", r"//(?:[^/?#]*[.-])?free-bets[.-]"),
+    ("block", r"//(?:[^/?#]*[.-])?betting[.-]"),
+    ("block", r"//ads?\d*\."),
+    ("block", r"//(?:[^/?#]*[.-])?ads-track[.-]"),
+    ("block", r"//(?:[^/?#]*[.-])?ad-tracker[.-]"),
+    ("block", r"/wp-login\.php"),
 )
+# The ways to spell a pattern are followed up to this many.
+_MAX_SPELLINGS = 64
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -69,21 +72,70 @@ def site_rules(spark: SparkSession, rules: Sequence[tuple[str, str, str]] = SITE
     return given.select("action", rule.alias("rule"), quoted.alias("regex"), _tokens(whole).alias("words"), F.lit(True).alias("by_site"))
 
 
-def pattern_rules(spark: SparkSession, rules: Sequence[tuple[str, str, str]] = PATTERN_RULES) -> DataFrame:
-    """Pattern rules in the same columns; without words, a rule is tried on every URL."""
-    given = spark.createDataFrame(list(rules), "action string, regex string, spelled string")
-    return given.select("action", F.col("regex").alias("rule"), "regex", _tokens(F.col("spelled")).alias("words"), F.lit(False).alias("by_site"))
+def _sign(code: int) -> str:
+    """A letter or digit in lower case; ``|`` for any other character, as it ends a word."""
+    return chr(code).lower() if chr(code).isascii() and chr(code).isalnum() else "|"
+
+
+def _spellings(parsed: Sequence) -> set[str]:
+    """The ways to spell what ``parsed`` matches, in signs; ``?`` stands for any text."""
+    whole = {""}
+    for op, value in parsed:
+        name, part = str(op), {"?"}
+        if name == "LITERAL":
+            part = {_sign(value)}
+        elif name == "IN" and all(str(o) == "LITERAL" for o, _ in value):
+            part = {_sign(code) for _, code in value}
+        elif name == "AT" and str(value) != "AT_NON_BOUNDARY":
+            part = {"|"}
+        elif name == "SUBPATTERN":
+            part = _spellings(value[3])
+        elif name == "BRANCH":
+            part = set().union(*map(_spellings, value[1]))
+        elif name in ("MAX_REPEAT", "MIN_REPEAT"):
+            least, most, body = value
+            once = _spellings(body)
+            if most == 1:
+                part = once if least else once | {""}
+            elif least:
+                part = once if once == {"|"} else {s + "?" for s in once}
+        both = {a + b for a in whole for b in part}
+        whole = both if len(both) <= _MAX_SPELLINGS else {a + "?" for a in whole}
+    return whole
+
+
+def spelled_words(regex: str) -> list[list[str]]:
+    """Sets of words, one of which every match of ``regex`` holds in full.
+
+    A word is a run of letters and digits between other characters. ``-(?:free-)?films?-``
+    gives ``film`` and ``films``. An expression that can match without any whole word, or that
+    can't be read here, gives one empty set.
+    """
+    try:
+        spellings = _spellings(re._parser.parse(regex, re.ASCII))
+    except re.error:
+        return [[]]
+    # What surrounds a match is unknown, so a word at its edge may go on.
+    sets = {frozenset(w for w in f"?{s}?".split("|") if w and "?" not in w) for s in spellings}
+    return sorted(sorted(words) for words in sets if not any(other < words for other in sets))
+
+
+def pattern_rules(spark: SparkSession, rules: Sequence[tuple[str, str]] = PATTERN_RULES) -> DataFrame:
+    """Pattern rules in the same columns, one row for each set of words of a rule."""
+    rows = [(action, regex, regex, words, False) for action, regex in rules for words in spelled_words(regex)]
+    return spark.createDataFrame(rows, "action string, rule string, regex string, words array<string>, by_site boolean")
 
 
 def index_rules(rules: DataFrame, words: DataFrame) -> DataFrame:
-    """File each rule under the word that the fewest URLs hold (``words``: word, n_urls).
+    """File each set of words of a rule under the one that the fewest URLs hold (``words``:
+    word, n_urls).
 
     Rules without a word are filed under the empty string, which every URL looks up.
     """
     spelled = rules.withColumn("word", F.explode_outer("words")).fillna("", ["word"])
     counted = spelled.join(words, "word", "left")
     rarest = F.min_by("word", F.struct(F.coalesce("n_urls", F.lit(0)), "word")).alias("word")
-    return counted.groupBy("action", "rule", "regex", "by_site").agg(rarest)
+    return counted.groupBy("action", "rule", "regex", "by_site", "words").agg(rarest).drop("words").distinct()
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, url_col: str = "url") -> DataFrame:
