@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from aerozone.session import cut_lineage, default_parallelism
 
 # Rows per range partition aimed at when numbering.
-_ROWS_PER_PARTITION = 200_000
 
 
 def with_ordinal(df: DataFrame, order: Sequence[Column | str], name: str = "ordinal",
@@ -50,7 +49,3 @@ def with_ordinal(df: DataFrame, order: Sequence[Column | str], name: str = "ordi
         .withColumn(name, F.col("_offset") + F.col("_rowid") - F.col("_first"))
         .drop("_rowid", "_part", "_first", "_offset")
     )
-
-
-def suggested_partitions(n_rows: int, parallelism: int) -> int:
-    return max(1, min(parallelism * 4, -(-n_rows // _ROWS_PER_PARTITION)))

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerozone.columns import FEATURES, KEYS, Z_PREFIX
+from aerozone.columns import FEATURES, Z_PREFIX
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,3 @@ def scaler_stats(cities: DataFrame, features: Sequence[str] = FEATURES) -> DataF
         )
     )
     return one.select(rows)
-
-
-def standardize(cities: DataFrame, model: ScalerModel | None = None) -> DataFrame:
-    """Keys and the z-scored features of every city (fitting the model if not given)."""
-    model = model or fit_scaler(cities)
-    return model.transform(cities, keep=KEYS)

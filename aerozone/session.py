@@ -1,14 +1,10 @@
-"""Session-level helpers: shared scratch folders and size-checked broadcasts."""
+"""Session-level helpers: shared scratch folders and stored steps."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# A side is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -46,15 +42,5 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking that it is small.
-
-    The count is one cheap job on a dimension-sized table; above the bound the side is
-    returned unchanged, so the planner falls back to a shuffle join.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def default_parallelism(spark: SparkSession) -> int:
     return max(1, spark.sparkContext.defaultParallelism)
