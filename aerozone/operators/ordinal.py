@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from aerozone.session import cut_lineage, default_parallelism
 
-# Rows per range partition aimed at when numbering.
-
 
 def with_ordinal(df: DataFrame, order: Sequence[Column | str], name: str = "ordinal",
                  partitions: int | None = None) -> DataFrame:
