@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,13 +33,39 @@ _BLANK = byte_table(b" \n")
 _PLAIN = re.compile("[!-&(-~À-ÖØ-öø-ÿ]+")
 _PLAIN_PARTS = re.compile("[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+")
 _REMEMBERED_PARTS = 200_000
+_REMEMBERED_WORDS = 1_000_000
+
+
+class _WordIds:
+    """The ids of known words: sorted hashes, and where each word's ids lie in one table."""
+
+    def __init__(self) -> None:
+        self.hashes, self.table = np.empty(0, np.uint64), np.empty(0, np.uint32)
+        self.offsets, self.sizes = np.empty(0, np.int64), np.empty(0, np.int32)
+
+    def missing(self, hashes: np.ndarray) -> np.ndarray:
+        """Which of the hashes, all different, are not known yet."""
+        if not len(self.hashes):
+            return np.arange(len(hashes))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.flatnonzero(self.hashes[at] != hashes)
+
+    def add(self, hashes: np.ndarray, coded: list[list[int]]) -> None:
+        """Add words that are not known yet, in the order of their hashes."""
+        sizes = np.fromiter(map(len, coded), np.int32, len(coded))
+        offsets = len(self.table) + np.cumsum(sizes, dtype=np.int64) - sizes
+        self.table = np.concatenate([self.table, np.fromiter(chain.from_iterable(coded), np.uint32, int(sizes.sum()))])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.offsets, self.sizes = (
+            np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.offsets, offsets), (self.sizes, sizes))
+        )
 
 
 def _encoder(tokenizer_path: str, control_tokens: bool):
     """Token ids of all texts of a block, behind each other, and where each text begins.
 
     The tokenizer treats the parts between blanks independently of each other, and a
-    corpus repeats most of its words, so each distinct part of a block is encoded once.
+    corpus repeats most of its words, so a task remembers the ids of the words it has met.
     Plain words go to the tokenizer's model directly, without its costly normalization.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -48,7 +75,7 @@ def _encoder(tokenizer_path: str, control_tokens: bool):
     tokenizer.encode_special_tokens = not control_tokens
     # Only the tokenizer itself may see the spelling of a control token.
     controls = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or "(?!)")
-    hasher, model = SpanHasher(), tokenizer.model
+    hasher, model, met = SpanHasher(), tokenizer.model, _WordIds()
     known: dict[str, list[int]] = {}
     # The model sees a letter beyond ASCII as one symbol for each of its bytes.
     letters = [chr(c) for c in range(0xDF, 0x100) if c != 0xF7]
@@ -72,14 +99,17 @@ def _encoder(tokenizer_path: str, control_tokens: bool):
         return coded
 
     def encode(block) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal met
         words = runs(block, ~_BLANK[block.data])
-        _, first, which = np.unique(hasher(block, words), return_index=True, return_inverse=True)
+        hashes, first, which = np.unique(hasher(block, words), return_index=True, return_inverse=True)
+        if len(met.hashes) > _REMEMBERED_WORDS:
+            met = _WordIds()
+        new = met.missing(hashes)
         raw = block.data.tobytes()
-        spelled = [raw[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist(), strict=True)]
-        coded = encode_words(spelled)
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded))
-        table = np.fromiter((i for ids in coded for i in ids), np.uint32, int(sizes.sum()))
-        offsets = np.cumsum(sizes) - sizes
+        spelled = [raw[a:b].decode() for a, b in zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist(), strict=True)]
+        met.add(hashes[new], encode_words(spelled))
+        at = np.searchsorted(met.hashes, hashes)
+        table, offsets, sizes = met.table, met.offsets[at], met.sizes[at].astype(np.int64)
 
         each = sizes[which]
         ends = np.zeros(len(each) + 1, np.int64)
