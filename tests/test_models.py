@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -165,3 +166,17 @@ def test_sweep_and_best_k(spark, sf0001):
     assert np.allclose(summaries.groupby("k").pct_of_cities.sum(), 100.0)
     for _, grp in summaries.groupby("k"):
         assert list(grp.sort_values("risk_level").mean_aqi) == sorted(grp.mean_aqi)
+
+
+def test_distance_sums_hold_one_tile_at_a_time():
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(300, 7)), rng.normal(size=(20_000, 7))
+    x_member, y_member = (np.eye(3)[np.sort(rng.integers(0, 3, len(v)))] for v in (x, y))
+    tracemalloc.start()
+    sums, back = silhouette._sums_between(x, y, y_member, x_member)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # A few hundred cities against all of ``y`` would take 40 MB and more.
+    assert peak < 20e6
+    far = np.linalg.norm(x[:, None] - y[None], axis=2)
+    assert np.allclose(sums, far @ y_member, rtol=1e-12) and np.allclose(back, far.T @ x_member, rtol=1e-12)
