@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from aerozone.columns import FEATURES, KEYS, Z_FEATURES
-from aerozone.operators import dbscan, silhouette, zones
+from aerozone.operators import dbscan, kmeans, silhouette, zones
 from aerozone.operators.components import connected_components
 from aerozone.operators.pca import fit_pca
 from aerozone.plans import jobs, models
@@ -180,3 +180,17 @@ def test_distance_sums_hold_one_tile_at_a_time():
     assert peak < 20e6
     far = np.linalg.norm(x[:, None] - y[None], axis=2)
     assert np.allclose(sums, far @ y_member, rtol=1e-12) and np.allclose(back, far.T @ x_member, rtol=1e-12)
+
+
+def test_kmeans_passes_start_one_task_per_core(spark):
+    points = spark.range(0, 4000, 1, 40).selectExpr("cast(id % 100 as double) as z", "cast(id as double) as aqi_value")
+    sc = spark.sparkContext
+    sc.setJobGroup("kmeans-passes", "passes")
+    try:
+        fit = kmeans.lloyd(points, ["z"], {2: np.array([[0.0], [99.0]])})[2]
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("kmeans-passes")]
+    tasks = [sc.statusTracker().getStageInfo(s).numTasks for job in jobs for s in job.stageIds if sc.statusTracker().getStageInfo(s)]
+    assert fit.converged and sorted(fit.sizes) == [2000, 2000]
+    assert tasks and max(tasks) <= sc.defaultParallelism
