@@ -6,6 +6,7 @@ import math
 import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from aerozone.columns import FEATURES, KEYS, Z_FEATURES
@@ -86,6 +87,22 @@ def test_dbscan_matches_bruteforce_with_tiny_chunks(spark):
     assert [counts[n] for n in names] == list((d2 <= 0.81).sum(axis=1))
 
 
+def test_counting_neighbours_takes_little_memory():
+    # Points on a grid: many pairs lie exactly at the limit.
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 12, size=(5000, 3)) * 0.25
+    group = pd.DataFrame({"pid": np.arange(len(x)), "_z": list(x), "_own": True, "_other": True})
+    count = dbscan._degree_fn(0.5 ** 2)
+    tracemalloc.start()
+    got = count(group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    want = [int((((x - p) ** 2).sum(axis=1) <= 0.25).sum()) for p in x]
+    assert list(got["n"]) == want
+    # Less than a byte for each pair.
+    assert peak < len(x) ** 2 / 2
+
+
 @pytest.mark.parametrize("crowd_rows", [5, 40])
 def test_dbscan_with_crowded_cells_matches_bruteforce(spark, crowd_rows):
     rng = np.random.default_rng(11)
