@@ -158,7 +158,9 @@ def start_daily_city_aqi(stream: DataFrame, folder: str, checkpoint: str, close_
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         fresh = fresh_readings(batch, batch_id, seen).persist()
-        overwrite_partitions(_daily_increments(fresh, batch_id, close_after_hours), increments, ["day", "batch"])
+        # Days are brought together before they are written, large ones in several parts.
+        days = _daily_increments(fresh, batch_id, close_after_hours).hint("rebalance", "day")
+        overwrite_partitions(days, increments, ["day", "batch"])
         latest = fresh.agg(F.max(F.unix_micros("ingested_at"))).first()[0]
         earlier = read_stored(spark, progress, "latest_us long, batch long").where(F.col("batch") < batch_id)
         before = earlier.agg(F.max("latest_us")).first()[0]
@@ -176,7 +178,8 @@ def start_daily_city_aqi(stream: DataFrame, folder: str, checkpoint: str, close_
         record_seen(fresh, batch_id, seen)
         fresh.unpersist()
 
-    return _start(stream, write, checkpoint, available_now)
+    needed = stream.select("reading_id", *KEYS, "aqi_value", "observed_at", "ingested_at")
+    return _start(needed, write, checkpoint, available_now)
 
 
 def daily_city_aqi_view(spark: SparkSession, folder: str) -> DataFrame:
