@@ -100,7 +100,7 @@ def start_city_means(stream: DataFrame, folder: str, checkpoint: str,
         record_seen(fresh, batch_id, seen)
         fresh.unpersist()
 
-    return _start(stream, merge, checkpoint, available_now)
+    return _start(stream.select("reading_id", *KEYS, *MEASURES, "ingested_at"), merge, checkpoint, available_now)
 
 
 def city_means_view(spark: SparkSession, folder: str) -> DataFrame:
