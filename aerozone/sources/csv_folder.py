@@ -28,12 +28,15 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     )
     if not raw.inputFiles():
         raise FileNotFoundError(f"no readings file in {path}")
-    names = F.transform(F.array(*places), lambda c: normalize_name(F.replace(c, F.lit("\ufeff"), F.lit(""))))
+    name = lambda c: normalize_name(F.replace(c, F.lit("\ufeff"), F.lit("")))
+    names = F.transform(F.array(*places), name)
     expected = F.array(*[F.lit(c) for c in sorted(READING_FILE_COLUMNS)])
+    # Most records are no header by their first field, which saves looking at the others.
+    is_header = F.when(name(F.col(places[0])).isin(READING_FILE_COLUMNS), F.array_sort(names) == expected)
     records = raw.select(
         F.col("_metadata.file_path").alias("file"),
         F.array(*places).alias("fields"),
-        F.coalesce(F.array_sort(names) == expected, F.lit(False)).alias("is_header"),
+        F.coalesce(is_header, F.lit(False)).alias("is_header"),
         names.alias("names"),
     )
     headers = records.where("is_header").groupBy("file").agg(F.first("names").alias("names"))
