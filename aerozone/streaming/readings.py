@@ -19,6 +19,8 @@ arrival time).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,7 +29,8 @@ from pyspark.sql.types import StructType
 from aerozone.columns import KEYS, MEASURES
 from aerozone.functions.features import nan_to_null
 from aerozone.plans import incremental
-from aerozone.streaming.sources import overwrite_partitions, read_stored
+from aerozone.session import default_parallelism
+from aerozone.streaming.sources import overwrite_partitions, read_stored, table_exists
 
 
 def _day_of(col: str) -> Column:
@@ -37,17 +40,36 @@ def _day_of(col: str) -> Column:
 
 def fresh_readings(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
     """Readings of ``batch`` not landed by an earlier batch, once each, NaN as NULL,
-    with their ``ingest_day``."""
+    with their ``ingest_day``.
+
+    Each arrival day lies in as few tasks as its size allows, so that writing the days makes
+    few files. The rows are shuffled once, unless an id came on several days.
+    """
     spark = batch.sparkSession
     rows = batch.select(
         *[nan_to_null(c).alias(c) if c in MEASURES else F.col(c) for c in batch.columns],
         _day_of("ingested_at").alias("ingest_day"),
-    ).dropDuplicates(["reading_id"])
+    )
     # The arrival days a batch spans: a handful of values.
-    days = [r[0] for r in rows.select("ingest_day").distinct().collect()]
+    sizes = {r[0]: r[1] for r in rows.groupBy("ingest_day").count().collect()}
+    if len(sizes) > 1:
+        day = F.coalesce(F.unix_date("ingest_day"), F.lit(-1_000_000_000))
+        spans = rows.groupBy("reading_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+        if spans.where("first < last").count():
+            rows = rows.dropDuplicates(["reading_id"])
+    share = max(1, sum(sizes.values()) // (4 * default_parallelism(spark)))
+    parts = F.lit(1)
+    large = {day: math.ceil(n / share) for day, n in sizes.items() if day is not None and n > share}
+    if large:
+        parts = F.coalesce(F.create_map(*[F.lit(v) for item in large.items() for v in item])[F.col("ingest_day")], parts)
+    place = ["ingest_day", "_part"]
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64("reading_id"), parts).cast("int"))
+    rows = rows.repartition(*place).dropDuplicates([*place, "reading_id"]).drop("_part")
+    if not table_exists(spark, seen):
+        return rows
     earlier = (
         read_stored(spark, seen, "reading_id long, ingest_day date, batch long")
-        .where(F.col("ingest_day").isin(days) & (F.col("batch") != batch_id))
+        .where(F.col("ingest_day").isin(list(sizes)) & (F.col("batch") != batch_id))
         .select("ingest_day", "reading_id")
     )
     return rows.join(earlier, ["ingest_day", "reading_id"], "left_anti")

@@ -57,6 +57,26 @@ def test_clean_readings_restart(spark, landing, scratch_dir):
     assert out.where(F.isnan("aqi_value")).count() == 0
 
 
+def test_fresh_readings_of_a_day_lie_together(spark, scratch_dir):
+    # 40 arrival days of 50 readings, each sent twice, and one id that came on two days.
+    rows = spark.range(4000).select(
+        F.expr("id % 2000").alias("reading_id"),
+        F.expr("timestamp_seconds(1767225600 + 86400 * (id % 40))").alias("ingested_at"),
+        *[F.lit(1.0).alias(c) for c in MEASURES],
+    )
+    late = rows.where("reading_id = 7").withColumn("ingested_at", F.expr("ingested_at + interval 1 day"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        for batch in (rows, rows.union(late)):
+            fresh = stream_readings.fresh_readings(batch, 0, os.path.join(scratch_dir, "nothing"))
+            got = fresh.select("reading_id", "ingest_day", F.spark_partition_id().alias("task")).toPandas()
+            assert sorted(got["reading_id"]) == list(range(2000))
+            assert len(got[["ingest_day", "task"]].drop_duplicates()) == 40
+    finally:
+        spark.conf.unset(setting)
+
+
 def test_city_means_restart(spark, landing, scratch_dir):
     readings, folder, deliver = landing
     table, ckpt = os.path.join(scratch_dir, "means"), os.path.join(scratch_dir, "ckpt")
