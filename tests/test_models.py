@@ -87,6 +87,18 @@ def test_dbscan_matches_bruteforce_with_tiny_chunks(spark):
     assert [counts[n] for n in names] == list((d2 <= 0.81).sum(axis=1))
 
 
+def test_dbscan_counts_neighbours_in_larger_blocks(spark, monkeypatch):
+    pts = np.random.default_rng(11).normal(size=(120, 2))
+    df, z = _points(spark, [list(p) for p in pts])
+    blocks, count = [], dbscan.neighbour_sums
+    monkeypatch.setattr(dbscan, "neighbour_sums", lambda points, regions: blocks.append(regions.chunk_rows) or count(points, regions))
+    out = {r.city: r for r in dbscan.dbscan(df, z, eps=0.5, chunk_rows=4).collect()}
+    # Blocks as small as those of the links would send every city to many more groups.
+    assert blocks and min(blocks) > 4
+    near = (((pts[:, None] - pts[None]) ** 2).sum(-1) <= 0.25).sum(axis=1)
+    assert [out[f"p{i:03d}"].neighbours for i in range(len(pts))] == list(near)
+
+
 def test_counting_neighbours_takes_little_memory():
     # Points on a grid: many pairs lie exactly at the limit.
     rng = np.random.default_rng(3)
