@@ -211,6 +211,17 @@ def test_distance_sums_hold_one_tile_at_a_time():
     assert np.allclose(sums, far @ y_member, rtol=1e-12) and np.allclose(back, far.T @ x_member, rtol=1e-12)
 
 
+def test_distance_sums_write_every_tile_in_the_same_place():
+    x = np.random.default_rng(5).normal(size=(1024, 7))
+    member = np.ones((len(x), 1))
+    tracemalloc.start()
+    sums, _ = silhouette._sums_between(x, x, member, member)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * 8 * math.prod(silhouette._TILE)
+    assert np.allclose(sums[:, 0], np.linalg.norm(x[:, None] - x[None], axis=2).sum(axis=1), rtol=1e-7)
+
+
 def test_kmeans_passes_start_one_task_per_core(spark):
     points = spark.range(0, 4000, 1, 40).selectExpr("cast(id % 100 as double) as z", "cast(id as double) as aqi_value")
     sc = spark.sparkContext
