@@ -135,6 +135,24 @@ def test_dbscan_with_crowded_cells_matches_bruteforce(spark, crowd_rows):
     assert [out[n].neighbours for n in noise] == [near(n) for n in noise]
 
 
+def test_core_cities_at_the_same_crowd_are_not_linked_to_each_other(spark, monkeypatch):
+    # A crowd, three core cities beside it, one at their border and a stray one.
+    df, z = _points(spark, [*np.linspace(0, 0.1, 40), 0.95, 0.96, 0.97, 1.84, 50])
+    linked, dealt = [], dbscan._dealt
+
+    def spy(points, *args):
+        out = dealt(points, *args)
+        if "_core" in points.columns:
+            linked.append(out)
+        return out
+
+    monkeypatch.setattr(dbscan, "_dealt", spy)
+    out = {r.city: r for r in dbscan.dbscan(df, z, eps=0.9, min_samples=5, crowd_rows=20).collect()}
+    assert [out[f"p{i:03d}"].dbscan_cluster for i in range(45)] == [0] * 44 + [-1]
+    assert [out[f"p{i:03d}"].is_core for i in range(40, 45)] == [True] * 3 + [False] * 2
+    assert {r.pid for r in linked[0].where("_own").collect()} == {43, 44}
+
+
 def test_crowded_cells_that_only_inner_cities_link(spark):
     # Rings of outermost cities hide the two cities that are within eps of each other.
     ring = [[x, y] for x in (0.0, 0.7) for y in (0.0, 0.7)] * 5
