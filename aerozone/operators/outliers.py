Outlier search: shuffle each reading as one row, not one per measure

Symptom: reading_outliers shuffled many times the size of its input, and took twice the CPU time it needs.
Evidence: on 4.6 million readings (0.09 GB) it wrote 1601 MB of shuffle data; 808 MB of that was the join with the outlying values, which first made five rows of every reading. The counts by value were shuffled three more times to get both medians.
Fix: both medians of a city now come from one pass over its counts, and each reading meets them as one row; only measures found far out become rows of their own. The table of medians is stored first, so that the planner broadcasts it only where it is small.
Effect: at 1 GB of input CPU 1930 -> 1104 s, shuffle 9.24 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 1.20 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 14949 -> 5374 s, shuffle 111.39 -> 49.38 GB, spill 25.07 -> 0.00 GB, read 14.82 -> 7.19 GB, longest task 103 -> 22 s, peak JVM execution memory of a task 974 -> 839 MB; with hot keys, at 1 GB of input CPU 1948 -> 1086 s, shuffle 9.36 -> 7.28 GB, spill 0.00 -> 0.00 GB, read 2.63 -> 1.18 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 805 -> 738 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerozone.columns import KEYS, MEASURES
@@ -18,9 +18,21 @@ _LEAST_SPREAD = 1.0
 
 def _values(readings: DataFrame, *keep: str) -> DataFrame:
     """One row per reading and measure that has a value."""
-    entries = F.array(*[F.struct(F.lit(m).alias("measure"), nan_to_null(m).alias("value")) for m in MEASURES])
-    keyed = readings.where("country is not null and city is not null")
-    return keyed.select(*keep, *KEYS, F.inline(entries)).where("value is not null")
+    entries = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])
+    return readings.select(*keep, *KEYS, F.inline(entries)).where("value is not null")
+
+
+def _city_norms(once: DataFrame) -> DataFrame:
+    """One row per city: ``<measure>_median`` and ``<measure>_mad``, the median distance from it.
+
+    AQI values are whole numbers of a short scale, so the readings are first counted by value,
+    before the shuffle. Both medians come from these counts, in one pass over each city.
+    """
+    counts = _values(once).groupBy(*KEYS, "value").agg(*[F.count_if(F.col("measure") == m).alias(m) for m in MEASURES])
+    city = Window.partitionBy(*KEYS)
+    medians = {f"{m}_median": F.expr(f"percentile(value, 0.5D, {m})").over(city) for m in MEASURES}
+    mads = {f"{m}_mad": F.expr(f"percentile(abs(value - {m}_median), 0.5D, {m})").over(city) for m in MEASURES}
+    return counts.withColumns(medians).withColumns(mads).select(*KEYS, *medians, *mads).dropDuplicates(KEYS)
 
 
 def reading_outliers(readings: DataFrame, threshold: float = OUTLIER_SCORE) -> DataFrame:
@@ -31,20 +43,29 @@ def reading_outliers(readings: DataFrame, threshold: float = OUTLIER_SCORE) -> D
     do not move medians, so they cannot hide themselves. Re-sent copies count once; missing
     values and readings without a country or a city are left out.
 
-    AQI values are whole numbers of a short scale, so the readings are first counted by value,
-    before the shuffle. Medians and scores come from these counts, and the readings are only
-    joined with the few values found to be far out, not with their whole city.
+    Each reading meets its city's medians as one row, and only the measures found to be far
+    out become rows of their own.
     """
-    where = [*KEYS, "measure"]
-    once = readings.select("reading_id", *KEYS, *MEASURES).dropDuplicates(["reading_id"])
-    counts = cut_lineage(_values(once).groupBy(*where, "value").agg(F.count("*").alias("n")))
-    medians = counts.groupBy(*where).agg(F.expr("percentile(value, 0.5D, n)").alias("median"))
-    apart = counts.join(medians, where).withColumn("_off", F.abs(F.col("value") - F.col("median")))
-    spreads = apart.groupBy(*where).agg(F.expr("percentile(_off, 0.5D, n)").alias("mad"))
-    score = F.lit(_NORMAL_SHARE) * F.col("_off") / F.greatest("mad", F.lit(_LEAST_SPREAD))
-    far = apart.join(spreads, where).withColumn("score", score).where(F.round("score", 9) > threshold)
-    far = cut_lineage(far.select(*where, "value", "median", "score"))
-    found = _values(readings, "reading_id", "observed_at").join(far, [*where, "value"])
-    return found.dropDuplicates(["reading_id", "measure"]).select(
+    keyed = readings.where("country is not null and city is not null").select(
+        "reading_id", *KEYS, "observed_at", *[nan_to_null(m).alias(m) for m in MEASURES]
+    )
+    # Copies share their city; with it among the keys they are found by hashing, without a sort.
+    once = keyed.drop("observed_at").dropDuplicates(["reading_id", *KEYS])
+    norms = cut_lineage(_city_norms(once))
+    scores = {
+        m: F.lit(_NORMAL_SHARE) * F.abs(F.col(m) - F.col(f"{m}_median")) / F.greatest(f"{m}_mad", F.lit(_LEAST_SPREAD))
+        for m in MEASURES
+    }
+    found = F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).alias("value"), F.col(f"{m}_median").alias("median"), score.alias("score"))
+        for m, score in scores.items()
+    ])
+    far = (
+        keyed.join(norms, KEYS)
+        .where(F.round(F.greatest(*scores.values()), 9) > threshold)
+        .select("reading_id", *KEYS, "observed_at", F.inline(found))
+        .where(F.round("score", 9) > threshold)
+    )
+    return far.dropDuplicates(["reading_id", "measure"]).select(
         "reading_id", "measure", *KEYS, "observed_at", "value", "median", "score"
     )

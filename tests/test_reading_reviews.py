@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta, timezone
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aerozone.columns import MEASURES
 from aerozone.operators.episodes import pollution_episodes
@@ -50,6 +51,23 @@ def test_only_the_spike_is_an_outlier(spark):
     assert reading_outliers(readings_of(spark, [])).count() == 0
 
 
+def test_outliers_are_found_per_measure(spark):
+    rows = [(n, "X", "A", v, n) for n, v in enumerate([50.0, 51.0, 52.0, 53.0, 500.0])]
+    rows += [(n, *place, 500.0, 0) for n, place in enumerate([(None, "A"), ("X", None), (None, None)], start=10)]
+    readings = readings_of(spark, rows + rows)
+    # One measure is level, one has no value at all, and one has its spike elsewhere.
+    readings = readings.withColumns({
+        "co_aqi_value": F.lit(7.0), "no2_aqi_value": F.lit(None).cast("double"), "ozone_aqi_value": 550 - F.col("ozone_aqi_value"),
+    })
+    found = reading_outliers(readings)
+    assert sorted((r.reading_id, r.measure, r.value, r.median) for r in found.collect()) == [
+        (4, "aqi_value", 500.0, 52.0), (4, "ozone_aqi_value", 50.0, 498.0), (4, "pm25_aqi_value", 500.0, 52.0),
+    ]
+    # Readings travel to their city's medians as one row each; measures become rows after that.
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate") == 1 and plan.index("Generate") < plan.index("Join")
+
+
 def _agreement(a, b) -> float:
     """The adjusted Rand index, by looking at every pair of cities."""
     pairs = [(a[i] == a[j], b[i] == b[j]) for i in range(len(a)) for j in range(i)]
