Reading streams: go through a batch once, not twice, before storing it

Symptom: stream_clean_readings read every batch three times, and spent most of its CPU time on dropping re-sent copies.
Evidence: on 4.6 million readings (0.09 GB) one pass counted the arrival days and another looked for ids that came on several days, before the pass that writes. The writing stage merged all columns of every reading twice to drop copies (45 of 85 JVM CPU seconds).
Fix: days, their sizes and ids that came on several days now come from one pass over ids and times. Of the copies of a reading the first row is kept as it is.
Effect: at 1 GB of input CPU 1245 -> 1004 s, shuffle 4.11 -> 4.12 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 3.09 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5519 -> 3954 s, shuffle 24.81 -> 24.86 GB, spill 2.56 -> 2.56 GB, read 24.24 -> 18.90 GB, longest task 50 -> 33 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 1306 -> 1174 s, shuffle 4.09 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 3.03 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -33,6 +33,10 @@ from aerozone.session import default_parallelism
 from aerozone.streaming.sources import overwrite_partitions, read_stored, table_exists
 
 
+# Stands for the arrival day of rows without one, before every real day.
+_NO_DAY = -1_000_000_000
+
+
 def _day_of(col: str) -> Column:
     """UTC calendar date of a timestamp, independent of the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(col) / F.lit(86400)).cast("int"))
@@ -50,13 +54,17 @@ def fresh_readings(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
         *[nan_to_null(c).alias(c) if c in MEASURES else F.col(c) for c in batch.columns],
         _day_of("ingested_at").alias("ingest_day"),
     )
-    # The arrival days a batch spans: a handful of values.
-    sizes = {r[0]: r[1] for r in rows.groupBy("ingest_day").count().collect()}
-    if len(sizes) > 1:
-        day = F.coalesce(F.unix_date("ingest_day"), F.lit(-1_000_000_000))
-        spans = rows.groupBy("reading_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
-        if spans.where("first < last").count():
-            rows = rows.dropDuplicates(["reading_id"])
+    # One pass over ids and days finds the arrival days, a handful of values, with their numbers
+    # of rows, and whether any id came on several.
+    day = F.coalesce(F.unix_date("ingest_day"), F.lit(_NO_DAY))
+    spans = rows.groupBy("reading_id").agg(F.min(day).alias("first"), F.max(day).alias("last"), F.count("*").alias("n"))
+    first_day = F.when(F.col("first") != _NO_DAY, F.date_from_unix_date("first"))
+    days = spans.groupBy(first_day).agg(F.sum("n"), F.bool_or(F.col("first") < F.col("last"))).collect()
+    sizes = {r[0]: r[1] for r in days}
+    if any(r[2] for r in days):
+        # Ids were counted on their first day only.
+        sizes = {r[0]: r[1] for r in rows.groupBy("ingest_day").count().collect()}
+        rows = rows.dropDuplicates(["reading_id"])
     share = max(1, sum(sizes.values()) // (4 * default_parallelism(spark)))
     parts = F.lit(1)
     large = {day: math.ceil(n / share) for day, n in sizes.items() if day is not None and n > share}
@@ -64,7 +72,10 @@ def fresh_readings(batch: DataFrame, batch_id: int, seen: str) -> DataFrame:
         parts = F.coalesce(F.create_map(*[F.lit(v) for item in large.items() for v in item])[F.col("ingest_day")], parts)
     place = ["ingest_day", "_part"]
     rows = rows.withColumn("_part", F.pmod(F.xxhash64("reading_id"), parts).cast("int"))
-    rows = rows.repartition(*place).dropDuplicates([*place, "reading_id"]).drop("_part")
+    # Keeping the first copy needs no merging of the other columns, which dropDuplicates does.
+    copies = Window.partitionBy(*place, "reading_id").orderBy("reading_id")
+    rows = rows.repartition(*place).withColumn("_copy", F.row_number().over(copies)).where("_copy = 1")
+    rows = rows.drop("_part", "_copy")
     if not table_exists(spark, seen):
         return rows
     earlier = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 import pytest
@@ -77,6 +78,30 @@ def test_fresh_readings_of_a_day_lie_together(spark, scratch_dir):
         spark.conf.unset(setting)
 
 
+def test_fresh_readings_go_through_a_batch_twice(spark, scratch_dir):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    noon = datetime(2026, 6, 1, 12, tzinfo=timezone.utc)
+    nan, days = float("nan"), [noon, noon + timedelta(days=1), None]
+    rows = [(n, None if n % 5 else "Lima", nan if n % 2 else 7.0, days[n % 3]) for n in range(30)]
+    schema = "reading_id long, city string, aqi_value double, ingested_at timestamp"
+    sent = rows + rows[:10]
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(sent, 3).map(counted), schema)
+    fresh = stream_readings.fresh_readings(batch, 0, os.path.join(scratch_dir, "nothing")).collect()
+    assert read.value == 2 * len(sent)
+    day = lambda time: time and time.date()
+    want = [(n, city, None if n % 2 else 7.0, day(time)) for n, city, _, time in rows]
+    assert sorted((r.reading_id, r.city, r.aqi_value, r.ingest_day) for r in fresh) == want
+    # An id that came with and without an arrival time is still one reading.
+    again = spark.createDataFrame([*rows, (*rows[0][:3], None)], schema)
+    fresh = stream_readings.fresh_readings(again, 0, os.path.join(scratch_dir, "nothing"))
+    assert sorted(r.reading_id for r in fresh.collect()) == list(range(30))
+
+
 def test_city_means_restart(spark, landing, scratch_dir):
     readings, folder, deliver = landing
     table, ckpt = os.path.join(scratch_dir, "means"), os.path.join(scratch_dir, "ckpt")
