CSV folders: find each column once per file, and join without a shuffle

Symptom: read_csv_folder shuffled every record only to join it with the header of its file, and searched that header again for each of the twelve fields of every record.
Evidence: on 4.6 million records it wrote 390 MB of shuffle data, because the planner did not know how few headers there are. By the time it did, and broadcast them, the records were already shuffled.
Fix: the place of each column is now found once per file and stored first, one row per file. The planner knows the size of that table and broadcasts it where it is small.
Effect: at 1 GB of input CPU 1452 -> 1091 s, shuffle 3.96 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.89 -> 11.89 GB, longest task 46 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 7502 -> 4924 s, shuffle 23.75 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 71.01 -> 71.01 GB, longest task 55 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1243 -> 1064 s, shuffle 3.90 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 11.77 -> 11.77 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerozone.columns import MEASURES, READING_FILE_COLUMNS
+from aerozone.session import cut_lineage
 from aerozone.sources.reading_files import MISSING_TOKENS, normalize_name
 
 
@@ -16,7 +17,8 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
     is kept exactly, line breaks inside quotes included; a field that is exactly a missing
     token is null, and so is a measure that is no number. A path without files is an
     error, and so is a file without the twelve headers. As quoted fields may hold line
-    breaks, a file is read by one task: spread large deliveries over many files.
+    breaks, a file is read by one task: spread large deliveries over many files. The headers
+    are looked up at once, anywhere in the files; the records are read with the result.
     """
     places = [f"_c{i}" for i in range(len(READING_FILE_COLUMNS))]
     raw = (
@@ -39,15 +41,19 @@ def read_csv_folder(spark: SparkSession, path: str) -> DataFrame:
         F.coalesce(is_header, F.lit(False)).alias("is_header"),
         names.alias("names"),
     )
+    # Where each column is in a file's records is found once per file, not for every record. The
+    # table is stored, so that the planner knows its size and need not shuffle the records to join it.
     headers = records.where("is_header").groupBy("file").agg(F.first("names").alias("names"))
+    places_of = F.array(*[F.array_position("names", F.lit(c)).cast("int") - 1 for c in READING_FILE_COLUMNS])
+    headers = cut_lineage(headers.select("file", places_of.alias("places")))
     data = records.where(~F.col("is_header")).select("file", "fields").join(headers, "file", "left")
-    known = F.when(F.col("names").isNotNull(), F.col("names")).otherwise(
+    known = F.when(F.col("places").isNotNull(), F.col("places")).otherwise(
         F.raise_error(F.concat(F.lit("no header with the readings columns in "), F.col("file")))
     )
-    data = data.select("fields", known.alias("names"))
+    data = data.select("fields", known.alias("places"))
     columns = []
-    for c in READING_FILE_COLUMNS:
-        text = F.get("fields", F.array_position("names", F.lit(c)).cast("int") - 1)
+    for i, c in enumerate(READING_FILE_COLUMNS):
+        text = F.get("fields", F.get("places", F.lit(i)))
         value = F.when(~text.isin(MISSING_TOKENS), text)
         columns.append((F.trim(value).try_cast("double") if c in MEASURES else value).alias(c))
     return data.select(*columns)

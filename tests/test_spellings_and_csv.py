@@ -55,6 +55,26 @@ def test_csv_folder_matches_columns_by_header(spark, scratch_dir):
     ]
 
 
+def test_csv_folder_sends_no_record_to_its_header(spark, scratch_dir):
+    """Headers are few, so records meet them where they are read, however large the files."""
+    record = ["Peru", "Lima", "57", "Good", "1.5", "Good", "2", "Good", "3", "Good", "4", "Good"]
+    for name, order in (("a.csv", 1), ("b.csv", -1)):
+        # A made-up title line comes before the header, which is repeated at the end.
+        lines = [["Deliveries"], _HEAD[::order], *[record[::order]] * 4000, _HEAD[::order]]
+        with open(os.path.join(scratch_dir, name), "w", encoding="utf-8") as f:
+            f.writelines(",".join(line) + "\n" for line in lines)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "16k")
+    try:
+        out = read_csv_folder(spark, scratch_dir)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        found = {tuple(r)[:3]: r["count"] for r in out.groupBy("country", "city", "pm25_aqi_category").count().collect()}
+    finally:
+        spark.conf.unset(setting)
+    assert found == {("Peru", "Lima", "Good"): 8000, ("Deliveries", None, None): 1, (None, None, "Deliveries"): 1}
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_csv_folder_without_files_or_headers(spark, scratch_dir):
     with pytest.raises(FileNotFoundError, match="no readings file"):
         read_csv_folder(spark, scratch_dir)
